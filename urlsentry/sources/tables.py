@@ -73,6 +73,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path for a file stream over one table, whether it is one file or a folder.
+
+    File streams take folders; a glob matching exactly the table path (its
+    last character written as a one-character class) works for both.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     schema = SCHEMAS.get(name)
