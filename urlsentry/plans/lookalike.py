@@ -82,7 +82,6 @@ def lookalike_report(spark: SparkSession, base_dir: str, max_distance: int = 2,
     specs = {name: TUNED_MODELS[name] for name in REDUCED_MODELS}
     scored = Ensemble.fit(ctx.train, specs).predict_all(ctx.test)
     flagged = scored.where(vote_column(REDUCED_MODELS, seed) == 1).select("row_id")
-    log.info("flagged test pages: %d", flagged.count())
     pages = distinct_pages(read_pages(spark, base_dir, "test"), ["url"]).join(flagged, "row_id", "left_semi")
     words = with_url_words(pages, read_table(spark, base_dir, "suffix_rules"))
     report = lookalike_pages(words.select("row_id", "token"), _candidates(spark, base_dir), max_distance)
