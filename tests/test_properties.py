@@ -197,8 +197,10 @@ def test_daily_counts_resume_without_double_counting(spark):
     for r in expected.collect():
         exp[(r["day"], r["label"])] += 1
 
+    # one file per delivery, so files reach the stream in crawl order, as a crawler writes them
     def drop(i):
-        spark.createDataFrame(parts[i], schema=pages_df.schema).write.parquet(os.path.join(src, f"part{i}"))
+        spark.createDataFrame(parts[i], schema=pages_df.schema).coalesce(1).write.parquet(
+            os.path.join(src, f"part{i}"))
 
     # the source folder receives batches in crawl order; the job stops and resumes in between
     for i in range(2):
@@ -207,7 +209,8 @@ def test_daily_counts_resume_without_double_counting(spark):
     for i in range(2, 4):
         drop(i)
     # a repeated delivery of an earlier batch must not count twice
-    spark.createDataFrame(parts[1], schema=pages_df.schema).write.parquet(os.path.join(src, "again"))
+    spark.createDataFrame(parts[1], schema=pages_df.schema).coalesce(1).write.parquet(
+        os.path.join(src, "again"))
     out = run_daily_counts(spark, f"file://{src}/*", f"file://{work}/out", f"file://{work}/ckpt", 1)
     got = {(r["day"], r["label"]): r["pages"] for r in out.collect()}
     assert got == exp
