@@ -1,4 +1,4 @@
-"""The eight classifiers of the reference as one fitted, storable ensemble.
+"""The eight tuned classifiers as one fitted, storable ensemble.
 
 Each model adds its 0/1 prediction as a column of the scored DataFrame, so
 the eight predictions and the votes come out of one pass over the pages
@@ -19,7 +19,7 @@ from urlsentry.operators.knn import DEFAULT_BROADCAST_ROWS, KNNModel
 from urlsentry.operators.naive_bayes import GaussianNB, GaussianNBModel
 from urlsentry.operators.trees import FOREST_PRESETS, TREE_PRESETS, fit_forest_model, fit_tree_model
 
-# name -> (kind, feature set, parameters): the tuned settings of the reference.
+# name -> (kind, feature set, parameters): the tuned setting of each of the eight models.
 TUNED_MODELS = {
     "knn_full": ("knn", "FULL8", {"k": 190}),
     "nb_full": ("nb", "FULL8", {"smoothing": 1e-9}),

@@ -37,7 +37,7 @@ def gaussian_nb(spark: SparkSession, base_dir: str, feature_set: str = "FULL8",
 
 def decision_tree(spark: SparkSession, base_dir: str, feature_set: str = "FULL8",
                   preset: str = "tuned_full") -> DataFrame:
-    """Binary classification tree with a reference preset."""
+    """Binary classification tree with one of the tuned presets."""
     return _fit_predict(spark, base_dir, "tree", feature_set, TREE_PRESETS[preset])
 
 
