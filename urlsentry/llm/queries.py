@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from urlsentry.llm.language import fit_languages, identify_languages
 from urlsentry.llm.packing import pack_documents
+from urlsentry.llm.simhash import simhash_groups
 from urlsentry.llm.token_counts import count_tokens
+from urlsentry.llm.toxicity import fit_toxicity, score_toxicity
 from urlsentry.sources.tables import read_table
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of several folds, dealt by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"))
@@ -17,3 +26,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(read_table(spark, folder, "documents"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document: fingerprints of 4-word shingles within 4 bits."""
+    return simhash_groups(read_table(spark, folder, "documents"), width=4, distance=4)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw one fold in four."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold(4, 2)
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw one fold in five."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold(5, 0)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
