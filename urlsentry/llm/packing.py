@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsentry.llm.common import distinct_items, ragged, running_offset, stored, sums_between, text_steps
+from urlsentry.llm.common import distinct_items, ragged, running_offset, stored, text_steps
 
 WORDS_A_CALL = 2000
 
@@ -55,9 +55,9 @@ def encode_words(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     letters = np.flatnonzero(plain)
     groups = [letters[i:i + WORDS_A_CALL] for i in range(0, len(letters), WORDS_A_CALL)]
-    joined = [" ".join(words.take(pa.array(g)).to_pylist()) for g in groups]
-    for group, e in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-        found = np.array(e.ids, np.uint32)
+    for group in groups:
+        joined = " ".join(words.take(pa.array(group)).to_pylist())
+        found = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         stops = np.flatnonzero(ends[found])
         if len(stops) == len(group):
             ids.append(found)
@@ -73,8 +73,8 @@ def encode_words(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint32), *ids])[ragged(starts, sizes)], sizes
 
 
-def encode_texts(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, one after the other, and each text's bounds among them.
+def encode_texts(path: str, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Ids of each text.
 
     The tokenizer lower-cases, drops white space and never joins what it
     parts, nor a letter and the stops or commas after it.  So distinct words
@@ -89,7 +89,8 @@ def encode_texts(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, sizes = encode_words(path, units.dictionary)
     starts = np.cumsum(sizes) - sizes
     both = units.indices.to_numpy().reshape(2, -1).T[codes].ravel()
-    return ids[ragged(starts[both], sizes[both])], np.concatenate(([0], np.cumsum(sums_between(sizes[both], 2 * bounds))))
+    for a, b in zip(2 * bounds[:-1], 2 * bounds[1:]):
+        yield ids[ragged(starts[both[a:b]], sizes[both[a:b]])]
 
 
 def combinations(window: int) -> np.ndarray:
@@ -150,11 +151,9 @@ def token_table(docs: DataFrame, path: str, window: int, end_id: int, key: str,
     """Per row: token count, checksums of its whole windows and of what remains, and the ids of the latter."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in text_steps(batches):
-            ids, bounds = encode_texts(path, step["text"])
-            ids = ids.astype("<u4")
             sizes, sums, rests = [], [], []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+            for ids in encode_texts(path, step["text"]):
+                own = np.append(ids, np.uint32(end_id)).astype("<u4")
                 cut = len(own) - len(own) % window
                 sizes.append(len(own))
                 sums.append([zlib.crc32(own[k:k + window]) for k in range(0, len(own), window)])
