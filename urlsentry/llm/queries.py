@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urlsentry.llm.bit_sliced import top_inner_products
+from urlsentry.llm.html_text import extract_main_text
 from urlsentry.llm.language import fit_languages, identify_languages
 from urlsentry.llm.packing import pack_documents
+from urlsentry.llm.sharding import shard_documents
 from urlsentry.llm.simhash import simhash_groups
 from urlsentry.llm.token_counts import count_tokens
 from urlsentry.llm.toxicity import fit_toxicity, score_toxicity
@@ -47,3 +50,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(5, 0)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of near equal bytes."""
+    return shard_documents(read_table(spark, folder, "documents"), shards=24)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products, among all vectors, of each vector whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
