@@ -43,15 +43,15 @@ def running_offset(df: DataFrame, groups: list[str], key: str, weight: Column, o
             .select(*df.columns, out))
 
 
-def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``STEP_BYTES`` of text; nulls become empty texts."""
+def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``limit`` bytes of text; nulls become empty texts."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
         ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
-            reach = (ends[start - 1] if start else 0) + STEP_BYTES
+            reach = (ends[start - 1] if start else 0) + limit
             stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
             yield batch.slice(start, stop - start)
             start = stop

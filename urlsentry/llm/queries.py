@@ -13,6 +13,7 @@ from urlsentry.llm.sharding import shard_documents
 from urlsentry.llm.simhash import simhash_groups
 from urlsentry.llm.token_counts import count_tokens
 from urlsentry.llm.toxicity import fit_toxicity, score_toxicity
+from urlsentry.llm.vector_graph import vector_duplicates
 from urlsentry.sources.tables import read_table
 
 
@@ -66,3 +67,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products, among all vectors, of each vector whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
     return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of at least 0.9."""
+    return vector_duplicates(read_table(spark, folder, "embeddings"), threshold=0.9)
