@@ -9,6 +9,7 @@ from urlsentry.llm.bit_sliced import top_inner_products
 from urlsentry.llm.html_text import extract_main_text
 from urlsentry.llm.language import fit_languages, identify_languages
 from urlsentry.llm.packing import pack_documents
+from urlsentry.llm.piece_sampling import sample_segmentations
 from urlsentry.llm.sharding import shard_documents
 from urlsentry.llm.simhash import simhash_groups
 from urlsentry.llm.token_counts import count_tokens
@@ -72,3 +73,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of at least 0.9."""
     return vector_duplicates(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document into vocabulary pieces."""
+    return sample_segmentations(read_table(spark, folder, "documents"), samples=2)
