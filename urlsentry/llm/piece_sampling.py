@@ -29,6 +29,8 @@ from urlsentry.llm.token_counts import piece_model, safe_parts
 
 #: Text whose lattice is held at a time.
 LATTICE_BYTES = 2 << 20
+#: Parts less likely than this, as a negative logarithm, can't be told from impossible ones.
+NEGLIGIBLE = 100.0
 #: Code points are below this.
 CHARS = 0x110000
 
@@ -86,6 +88,7 @@ class Lattice:
 
     first: np.ndarray
     bounds: np.ndarray
+    source: np.ndarray
     target: np.ndarray
     piece: np.ndarray
     share: np.ndarray
@@ -121,7 +124,7 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
         full = vocab.piece[state] >= 0
         found.append((start[full], start[full] + depth, vocab.piece[state[full]], vocab.weight[state[full]]))
     source, target, piece, weight = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((target, source))
+    order = np.argsort(source * (1 + depth) + depth - np.minimum(target - source, depth), kind="stable")  # longest first
     source, target, piece, weight = source[order], target[order], piece[order], weight[order]
     bounds = np.searchsorted(source, np.arange(len(chars) + 1))
     # total probability from each node to its word's end, nearest nodes first
@@ -137,7 +140,7 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
     running = np.concatenate(([0], np.cumsum(share)))
     upto = source + np.minimum(1, running[1:] - running[bounds[source]])
     upto[bounds[1:][np.diff(bounds) > 0] - 1] = np.flatnonzero(np.diff(bounds)) + 1.0
-    return Lattice(first, bounds, target, piece, share, upto, ends)
+    return Lattice(first, bounds, source, target, piece, share, upto, ends)
 
 
 def uniform(*parts) -> np.ndarray:
@@ -155,7 +158,11 @@ def draw(lattice: Lattice, words: np.ndarray, seeds: np.ndarray, sample: int) ->
     """One segmentation of each word by its probability: edges, word by word, and each word's bounds among them."""
     node, alive, steps = lattice.first[words], np.arange(len(words)), []
     while len(alive):
-        edge = np.searchsorted(lattice.upto, node[alive] + uniform(seeds[alive], sample, len(steps)), side="left")
+        edge, wanted = lattice.bounds[node[alive]], node[alive] + uniform(seeds[alive], sample, len(steps))
+        late = np.flatnonzero(lattice.upto[edge] < wanted)
+        while len(late):
+            edge[late] += 1
+            late = late[lattice.upto[edge[late]] < wanted[late]]
         steps.append((alive, edge))
         node[alive] = lattice.target[edge]
         alive = alive[~lattice.ends[node[alive]]]
@@ -183,8 +190,7 @@ def sample_text(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], se
         else:
             old, words = parent
             word = int(np.searchsorted(words, at, side="right")) - 1
-            source = int(np.searchsorted(lattice.bounds, old[at], side="right")) - 1
-            head, node, step = [], source, 0
+            head, node, step = [], int(lattice.source[old[at]]), 0
             while not head or not lattice.ends[node]:
                 a, b = int(lattice.bounds[node]), int(lattice.bounds[node + 1])
                 share = lattice.share[a:b].copy()
@@ -199,17 +205,19 @@ def sample_text(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], se
         share = lattice.share[edges]
         before = np.concatenate(([0.0], np.cumsum(np.log(share))))
         taken.append((edges, float(before[-1]), value))
-        # what else there is: the same pieces up to some place and another one there
-        places = np.arange(at, len(edges))
-        rest = 1 - share[at:]
+        # what else there is: the same pieces up to some place and another one there; later
+        # places, less likely than the first by more than a double can tell, never come first
+        end = int(np.searchsorted(-before[:-1], NEGLIGIBLE - before[at])) if at < len(edges) else at
+        places = np.arange(at, end)
+        rest = 1 - share[at:end]
         if barred and len(places):
             rest[0] -= lattice.share[list(barred)].sum()
-        source = np.searchsorted(lattice.bounds, edges[at:], side="right") - 1
+        source = lattice.source[edges[at:end]]
         others = lattice.bounds[source + 1] - lattice.bounds[source] - 1
         if len(places):
             others[0] -= len(barred)
         open_ = others > 0
-        places, mass = places[open_], before[:-1][at:][open_] + np.log(np.maximum(rest[open_], 1e-300))
+        places, mass = places[open_], before[at:end][open_] + np.log(np.maximum(rest[open_], 1e-300))
         best = -np.logaddexp(-value, -(mass + gumbel(uniform(seed, len(taken), 3, places))))
         for i in np.argsort(-best, kind="stable")[:k + 1 - len(taken)].tolist():
             p = int(places[i])
