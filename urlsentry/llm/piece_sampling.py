@@ -28,7 +28,7 @@ from urlsentry.llm.common import distinct_items, ragged, text_steps
 from urlsentry.llm.token_counts import piece_model, safe_parts
 
 #: Text whose lattice is held at a time.
-LATTICE_BYTES = 2 << 20
+LATTICE_BYTES = 4 << 20
 #: Parts less likely than this, as a negative logarithm, can't be told from impossible ones.
 NEGLIGIBLE = 100.0
 #: Code points are below this.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urlsentry.llm.common import stored
-from urlsentry.llm.components import component_roots, local_roots
+from urlsentry.llm.components import component_roots
 
 #: Vectors compared at once in a run; runs overlap by half.
 RUN = 512
@@ -116,8 +116,8 @@ def descend(lists: DataFrame, rows: DataFrame, reach: float, size: int) -> DataF
     return best_lists(lists.unionByName(met).unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")), size)
 
 
-def count_links(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Compare all members (root, id, v) of each group: rows id, n of links; and links a, b that connect them.
+def count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Compare all members (root, id, v) of each group: rows id and n, the number of links.
 
     Large groups are dealt into blocks that meet pairwise; pairs never leave
     the task that compares them.
@@ -132,7 +132,7 @@ def count_links(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
         unit, ids, own = matrix(group["v"].chunk(0)), group["id"].to_numpy(), group["own"].to_numpy()
         first = own == group["low"][0].as_py()
         same = group["low"][0].as_py() == group["high"][0].as_py()
-        count, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        count = np.zeros(len(ids), np.int64)
         left, right = np.flatnonzero(first), np.flatnonzero(first if same else ~first)
         for k in range(0, len(left), BLOCK):
             near = unit[left[k:k + BLOCK]] @ unit[right].T >= threshold
@@ -141,12 +141,10 @@ def count_links(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
             count[left[k:k + BLOCK]] += near.sum(1)
             if not same:
                 count[right] += near.sum(0)
-            x, y = np.nonzero(near)
-            roots = local_roots(len(ids), left[k + x], right[y], roots)
-        return pa.table({"id": ids, "n": count, "reached": ids[roots]})
+        return pa.table({"id": ids, "n": count})
 
-    found = stored(dealt.groupBy("root", "low", "high").applyInArrow(compare, "id long, n long, reached long"), "vector-links")
-    return found.groupBy("id").agg(F.sum("n").alias("n")), found.where("id <> reached").select("id", "reached")
+    found = dealt.groupBy("root", "low", "high").applyInArrow(compare, "id long, n long")
+    return stored(found.groupBy("id").agg(F.sum("n").alias("n")), "vector-links")
 
 
 def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) -> float:
@@ -169,7 +167,7 @@ def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) ->
     return r[1] / r[0] if r[0] else 1.0
 
 
-def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5, passes: int = 6, rounds: int = 2,
+def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5, passes: int = 6, rounds: int = 1,
                       recall: float = 0.98, most_passes: int = 48, sample: int = 1000, seed: int = 11,
                       key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links and groups of vectors whose cosine is at least ``threshold``.
@@ -193,13 +191,13 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5,
             lists = stored(descend(lists, plain, reach, size), "vector-lists")
         roots = component_roots(lists.where(F.col("cosine") >= threshold).select("a", "b"))
         grouped = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-        counts, links = count_links(grouped.join(plain, F.col("node") == F.col("id")).select("root", "id", "v"), threshold)
+        counts = count_links(grouped.join(plain, F.col("node") == F.col("id")).select("root", "id", "v"), threshold)
         found = audit(plain, counts, threshold, sample)
         logging.getLogger(__name__).info("%d passes found %.3f of the links", passes, found)
         if found >= recall or passes >= most_passes:
             break
         done, passes = passes, min(2 * passes, most_passes)
-    named = every.select("id", "key").join(component_roots(links).withColumnRenamed("node", "id"), "id", "left").withColumn(
+    named = every.select("id", "key").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "root", F.coalesce("root", "id"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
     return (named.join(smallest, "root").join(counts, "id", "left")
