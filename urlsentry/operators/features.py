@@ -75,12 +75,12 @@ class PageFeaturizerModel:
 class PageFeaturizer:
     """Fit the page features on balanced training pages and labelled texts."""
 
-    def __init__(self, relative_error: float = 0.0, vocab_size: int = 50_000, min_df: float = 2.0):
-        self.relative_error, self.vocab_size, self.min_df = relative_error, vocab_size, min_df
+    def __init__(self, relative_error: float = 0.0):
+        self.relative_error = relative_error
 
     def fit(self, train_pages: DataFrame, text_labels: DataFrame, rules: DataFrame) -> PageFeaturizerModel:
         clamp, scale = fit_clamp_scale(train_pages, self.relative_error)
-        text_model = fit_text_model(text_labels, vocab_size=self.vocab_size, min_df=self.min_df)
+        text_model = fit_text_model(text_labels)
         return PageFeaturizerModel(clamp, scale, text_model, rules)
 
 

@@ -121,5 +121,5 @@ def roc_auc(df: DataFrame, score_columns: list[str], label: str = "label") -> Da
              .rowsBetween(Window.unboundedPreceding, -1))
     pairs = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
     return pairs.groupBy("model").agg(
-        F.try_divide(F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")),
+        F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))),
                      F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))

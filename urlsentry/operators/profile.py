@@ -77,9 +77,8 @@ def tld_histogram(pages: DataFrame, mapping: dict[str, str] | None = None,
 
     Keeps keys with strictly more than ``min_pages`` pages, ranked by total.
     """
-    key = last_label(F.col(tld))
-    for src, dst in (mapping or {}).items():
-        key = F.when(key == F.lit(src), F.lit(dst)).otherwise(key)
+    stored = last_label(F.col(tld))
+    key = F.coalesce(*[F.when(stored == F.lit(src), F.lit(dst)) for src, dst in (mapping or {}).items()], stored)
     counts = (pages.where(F.col(tld).isNotNull()).select(key.alias("tld"), label)
               .groupBy("tld").agg(F.count_if(F.col(label) == "good").alias("good"),
                                   F.count_if(F.col(label) == "bad").alias("bad"),

@@ -60,7 +60,7 @@ def mutual_info_scores(df: DataFrame, features: list[str], binary: set[str],
     terms = joint.select(
         "feature", "position", "c",
         F.sum("c").over(wf).alias("n"), F.sum("c").over(pb).alias("cb"), F.sum("c").over(py).alias("cy"))
-    term = (F.col("c") / F.col("n")) * F.log((F.col("c") * F.col("n")) / (F.col("cb") * F.col("cy")))
+    term = (F.col("c") / F.col("n")) * F.log((F.col("c") / F.col("cb")) * (F.col("n") / F.col("cy")))
     return terms.groupBy("feature", "position").agg(F.sum(term).alias("score"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ TEXT_COL = "_text"
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 
-def text_pipeline(vocab_size: int = 50_000, min_df: float = 2.0, smoothing: float = 1.0) -> Pipeline:
+def text_pipeline(buckets: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+    """Tokens counted by hash bucket, so that every word counts however many there are."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol=TEXT_COL, outputCol="_tokens", pattern=TOKEN_PATTERN,
                        gaps=True, toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=buckets),
         NaiveBayes(featuresCol="_tf", labelCol="_y", modelType="multinomial", smoothing=smoothing,
                    probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred"),
     ])

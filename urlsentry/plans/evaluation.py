@@ -11,6 +11,7 @@ from urlsentry.operators import metrics
 from urlsentry.operators.ensemble import (ALL_MODELS, DEFAULT_SEED, FULL_MODELS, REDUCED_MODELS,
                                           majority_vote, vote_column)
 from urlsentry.operators.pages import distinct_pages
+from urlsentry.session import new_work_dir
 from urlsentry.sources.tables import SCORE_COLUMNS, read_pages, read_table
 
 log = logging.getLogger(__name__)
@@ -67,12 +68,13 @@ def flagged(votes: DataFrame, pages: DataFrame, observation: Observation | None
 def flagged_urls(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Raw URL of every test page flagged by the reduced-model vote.
 
-    The count of flagged pages is kept in ``flagged_urls.last_observation``
-    and logged by ``report_flagged``.
+    The pages are written once; their number is observed on the way and logged.
     """
-    obs = Observation("flagged_urls")
-    flagged_urls.last_observation = obs
-    return flagged(vote_reduced(spark, base_dir, seed), read_pages(spark, base_dir, "test"), obs)
+    observed = Observation("flagged_urls")
+    path = f"{new_work_dir(spark, 'flagged')}/urls"
+    flagged(vote_reduced(spark, base_dir, seed), read_pages(spark, base_dir, "test"), observed).write.parquet(path)
+    report_flagged(observed)
+    return spark.read.parquet(path)
 
 
 def report_flagged(observation: Observation) -> int:

@@ -29,9 +29,13 @@ def knn_classify(spark: SparkSession, base_dir: str, feature_set: str = "FULL8",
     return _fit_predict(spark, base_dir, "knn", feature_set, {"k": k})
 
 
-def gaussian_nb(spark: SparkSession, base_dir: str, feature_set: str = "FULL8",
+def gaussian_nb(spark: SparkSession, base_dir: str, feature_set: str = "KBEST5",
                 smoothing: float = 1e-9) -> DataFrame:
-    """Gaussian naive Bayes with variance smoothing."""
+    """Gaussian naive Bayes with variance smoothing.
+
+    The default set leaves out the ``gov`` flag: no bad page has that suffix,
+    and a feature without variance in one class outweighs all others.
+    """
     return _fit_predict(spark, base_dir, "nb", feature_set, {"smoothing": smoothing})
 
 

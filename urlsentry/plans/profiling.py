@@ -7,6 +7,8 @@ tables registered under their names; the tests compare both.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from urlsentry.functions.codes import HTTPS_CODES, LABEL_CODES, WHO_IS_CODES, en
 from urlsentry.functions.urls import last_label
 from urlsentry.operators import profile
 from urlsentry.operators.pages import distinct_pages
+from urlsentry.session import new_work_dir
 from urlsentry.sources.tables import read_pages
 
+log = logging.getLogger(__name__)
+
 
 def _both(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {"web_train": read_pages(spark, base_dir, "train"),
@@ -205,10 +210,13 @@ def not_encodable(codes: DataFrame) -> DataFrame:
 def encode_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode who_is, https and label as 0/1; uncodable values become null.
 
-    ``not_encodable`` on the result lists the pages that need attention.
+    Pages with such a value are written to a report table, whose path is logged.
     """
-    pages = _train_pages(spark, base_dir, ["who_is", "https", "label"])
-    return encoded_flags(pages)
+    codes = encoded_flags(_train_pages(spark, base_dir, ["who_is", "https", "label"]))
+    report = f"{new_work_dir(spark, 'encode-flags')}/not_encodable"
+    not_encodable(codes).write.parquet(report)
+    log.info("pages that can't be encoded: %s", report)
+    return codes
 
 
 ENCODE_FLAGS_SQL = """

@@ -48,7 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Unset: a local run or a test.  A cluster always names a shared folder.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="urlsentry-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -20,19 +20,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read a headered CSV whose fields may hold quotes, commas and newlines.
 
     ``index_column`` names the unnamed first column (pandas' index), which is
-    read as the row key.  Strings equal to one of ``null_tokens`` become null.
+    read as the row key.  With a ``schema``, columns are found by their name in
+    the header, whatever their order.  Strings equal to one of ``null_tokens`` become null.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("quote", '"'))
-    if schema is not None and index_column is None:
-        reader = reader.schema(schema)
     df = reader.csv(path)
     if index_column is not None:
-        first = df.columns[0]
-        df = df.withColumnRenamed(first, index_column)
-        if schema is not None:
-            df = df.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                            for f in schema.fields])
+        df = df.withColumnRenamed(df.columns[0], index_column)
+    if schema is not None:
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     tokens = list(null_tokens)
     return df.select([
         F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
