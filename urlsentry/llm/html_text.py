@@ -45,6 +45,10 @@ LABELLED = [
     ((80, 0.0, 60, 0.0, 90, 0.0, 0, 1), 1), ((45, 0.1, 8, 0.0, 70, 0.0, 0, 1), 1), ((3, 0.0, 50, 0.0, 40, 0.0, 0, 1), 1),
     ((1, 0.0, 30, 0.0, 0, 0.0, 0, 1), 1), ((7, 0.0, 9, 0.0, 60, 0.0, 0, 1), 1), ((12, 0.5, 40, 0.0, 35, 0.0, 0, 1), 1),
     ((2, 0.0, 1, 1.0, 3, 0.0, 0, 1), 1), ((25, 0.0, 10, 0.0, 14, 0.1, 0, 1), 1), ((5, 0.0, 0, 0.0, 0, 0.0, 0, 1), 1),
+    ((1, 0.0, 0, 0.0, 0, 0.0, 0, 1), 1), ((2, 0.0, 0, 0.0, 12, 0.0, 0, 1), 1), ((60, 0.0, 50, 0.0, 3, 1.0, 0, 1), 1),
+    ((8, 0.0, 70, 0.0, 2, 1.0, 0, 1), 1), ((1, 0.0, 20, 0.0, 1, 1.0, 0, 1), 1), ((2, 0.0, 3, 1.0, 1, 1.0, 0, 1), 1),
+    ((75, 0.0, 60, 0.0, 4, 1.0, 0, 0), 1), ((22, 0.1, 2, 1.0, 2, 1.0, 0, 0), 1), ((11, 0.0, 90, 0.0, 1, 1.0, 0, 0), 1),
+    ((3, 0.0, 5, 0.0, 60, 0.0, 0, 0), 1), ((4, 0.0, 0, 0.0, 45, 0.0, 0, 0), 1), ((2, 0.0, 2, 1.0, 30, 0.0, 0, 0), 1),
     ((70, 0.0, 55, 0.0, 65, 0.1, 0, 0), 1), ((40, 0.1, 6, 0.0, 50, 0.0, 0, 0), 1), ((20, 0.0, 60, 0.0, 45, 0.0, 0, 0), 1),
     ((18, 0.0, 4, 1.0, 75, 0.0, 0, 0), 1), ((9, 0.0, 70, 0.0, 80, 0.0, 0, 0), 1), ((6, 0.0, 2, 1.0, 55, 0.0, 0, 0), 1),
     ((30, 0.0, 0, 0.0, 0, 0.0, 0, 0), 1), ((14, 0.2, 40, 0.0, 20, 0.0, 0, 0), 1), ((4, 0.0, 35, 0.0, 30, 0.0, 0, 0), 1),

@@ -115,7 +115,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = bounds[:-1][order], lengths[order]
-    longest = int(lengths[0]) if len(lengths) else 0
+    longest = int(lengths[0]) if scores.size else 0
     running = np.searchsorted(-lengths, -np.arange(longest), side="left")
     came = np.empty(scores.shape, np.int16)
     value = np.zeros((len(lengths), scores.shape[1]), np.float32)
@@ -128,7 +128,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
         came[starts[:m] + t] = np.where(stay, here, best[:, None])
         value[:m] = np.maximum(value[:m], switch) + scores[starts[:m] + t]
     path = np.empty(len(scores), np.int16)
-    state = value.argmax(1)
+    state = value.argmax(1) if scores.size else here[:0]
     for t in range(longest - 1, -1, -1):
         m = running[t]
         at = starts[:m] + t
@@ -139,6 +139,8 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
 
 def label_texts(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Main language, its share of the letters, and the spans of each text."""
+    if not model.languages:
+        texts = pa.array([""] * len(texts))
     words, codes, bounds = words_of(texts)
     scores = word_scores(model, words)
     size = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) * (scores != 0).any(1)
@@ -180,8 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in text_steps(batches):
-            texts = step["text"] if model.languages else pa.array([""] * step.num_rows)
-            yield pa.RecordBatch.from_arrays([step["key"], *label_texts(model, texts, penalty)], ["key", "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([step["key"], *label_texts(model, step["text"], penalty)], ["key", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
