@@ -21,8 +21,12 @@ TEXT_COL = "_text"
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 
-def text_pipeline(buckets: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    """Tokens counted by hash bucket, so that every word counts however many there are."""
+def text_pipeline(buckets: int = 1 << 14, smoothing: float = 0.1) -> Pipeline:
+    """Tokens counted by hash bucket, so that every word counts however many there are.
+
+    Smoothing is small, since it is added to each bucket of each class and would
+    otherwise outweigh the rare class's own counts.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol=TEXT_COL, outputCol="_tokens", pattern=TOKEN_PATTERN,
                        gaps=True, toLowercase=True),
