@@ -16,7 +16,7 @@ from urlsentry.llm.piece_sampling import decode_segmentations, sample_segmentati
 from urlsentry.llm.sharding import shard_documents
 from urlsentry.llm.simhash import simhash_groups
 from urlsentry.llm.token_counts import count_tokens
-from urlsentry.llm.toxicity import fit_toxicity, score_toxicity
+from urlsentry.llm.toxicity import BUCKETS, ToxicityModel, fit_toxicity, score_toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -183,3 +183,12 @@ def test_main_text(page, text):
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, "<article><p>Héé</p></article>")], "page_id long, url string, html string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "Héé", 3)]
+
+
+def test_carried_rows_keep_clashing_columns(spark):
+    rows = [(1, None, "a", 0.5), (2, "plain words here", "b", None), (None, "", None, 1.0), (2, "plain words here", "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `predicted` string, score double")
+    scored = score_toxicity(docs, ToxicityModel(np.zeros(BUCKETS), 0.0), carry=True)
+    assert sorted(scored.select("row.*").collect(), key=str) == sorted(docs.collect(), key=str)
+    assert scored.select("row.*").columns == docs.columns
+    assert {r["score"] for r in scored.collect()} == {0.5}

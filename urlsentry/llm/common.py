@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from urlsentry.session import new_work_dir
 
@@ -57,6 +58,32 @@ def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: i
             start = stop
 
 
+def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], found: str, key: str, text: str,
+              carry: bool = False) -> DataFrame:
+    """``key`` of every row and the columns ``found`` that ``compute`` makes of its text.
+
+    With ``carry``, a struct ``row`` holds the whole input row, so that rows can
+    be chosen by what was found without joining them again.
+    """
+    own = docs.columns.index(text)
+    others = [(f"_{k}", c) for k, c in enumerate(docs.columns) if c != text] if carry else []
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), *[F.col(f"`{c}`").alias(name) for name, c in others])
+    made = StructType.fromDDL(found)
+    schema = StructType([rows.schema["_key"], *made, *[rows.schema[name] for name, _ in others]])
+    if carry:
+        schema = schema.add(f"_{own}", "string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if carry:
+            batches = (b.append_column(f"_{own}", b["text"]) for b in batches)
+        for step in text_steps(batches):
+            values = dict(zip(made.names, compute(step["text"])))
+            yield pa.RecordBatch.from_arrays([values[c] if c in values else step[c] for c in schema.names], schema.names)
+
+    whole = [F.struct(*[F.col(f"_{k}").alias(c) for k, c in enumerate(docs.columns)]).alias("row")] if carry else []
+    return rows.mapInArrow(run, schema).select(F.col("_key").alias(key), *made.names, *whole)
+
+
 def distinct_items(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct items of all lists, the number of each occurrence's item, and each list's bounds."""
     coded = lists.flatten().dictionary_encode()

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsentry.llm.common import text_steps
+from urlsentry.llm.common import map_texts, text_steps
 from urlsentry.llm.ngrams import about, word_grams, words_of
 
 GRAMS = (1, 2, 3, 4)
@@ -170,22 +170,16 @@ def label_texts(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, key: str = "doc_id",
-                       text: str = "text") -> DataFrame:
+                       text: str = "text", carry: bool = False) -> DataFrame:
     """Language of every whole text: ``key``, lang_pred, score and spans.
 
     ``score`` is the share of the text's letters in words of the main language,
     0 to 1.  ``spans`` lists stretches of words (split at white space) with
     their language.  A text that is null or has no letter is ``und`` with score
     0 and no spans, and so is every text if the model knows no language.  A
-    tie goes to the language first in order.  Repeated rows are all returned;
-    other columns are left out.
+    tie goes to the language first in order.  Repeated rows are all returned.
+    Other columns are left out, unless ``carry`` adds the whole input row as a
+    struct ``row``.
     """
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in text_steps(batches):
-            yield pa.RecordBatch.from_arrays([step["key"], *label_texts(model, step["text"], penalty)], ["key", "lang_pred", "score", "spans"])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    found = rows.mapInArrow(label, f"key {kind}, lang_pred string, score double, "
-                                   "spans array<struct<lang:string,first_word:long,words:long>>")
-    return found.withColumnRenamed("key", key)
+    return map_texts(docs, lambda texts: label_texts(model, texts, penalty), "lang_pred string, score double, "
+                     "spans array<struct<lang:string,first_word:long,words:long>>", key, text, carry)

@@ -9,7 +9,6 @@ seen shares n-grams with known ones, and so their vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsentry.llm.common import sums_between, text_steps
+from urlsentry.llm.common import map_texts, sums_between
 from urlsentry.llm.ngrams import about, word_grams, words_of
 
 GRAMS = (0, 3, 4, 5)
@@ -74,25 +73,22 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, steps: int = 100, r
     random = np.random.default_rng(seed)
     state = [random.normal(0, 0.1, (len(used), size)), random.normal(0, 0.5, (size, 2)), np.array([1.0, -1.0])]
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in state]
-    wanted = np.stack([1 - toxic, toxic], 1)
-    balance = (wanted / np.sqrt(wanted.sum(0))).sum(1)[text]
+    balance = np.where(toxic == 1, toxic.sum(), len(toxic) - toxic.sum())[text] ** -0.5
     balance *= len(texts) / len(text) / balance.sum()
-    gather = lambda index, values, count: np.stack([np.bincount(index, v, count) for v in values.T], 1)
+    firsts = np.flatnonzero(np.diff(text, prepend=-1))
+    # Only the difference of both classes matters, so errors and odds are one number each.
     for step in range(1, steps + 1):
         vectors, softmax, bias = state
-        of_word = gather(owner, vectors[gram] * part[:, None], n)
-        mean = SCALE * gather(passage, of_word[word] * weight[:, None], len(text))
-        odds = mean @ softmax + bias
-        worst = np.full(len(texts), -np.inf)
-        lead = odds[:, 1] - odds[:, 0]
-        np.maximum.at(worst, text, lead)
-        blame = np.exp(lead - worst[text])
+        lean = softmax[:, 1] - softmax[:, 0]
+        of_word = np.bincount(owner, (vectors @ lean)[gram] * part, n)
+        lead = SCALE * np.bincount(passage, of_word[word] * weight, len(text)) + bias[1] - bias[0]
+        blame = np.exp(lead - np.maximum.reduceat(lead, firsts)[text])
         blame /= np.bincount(text, blame)[text]
-        odds = np.exp(odds - odds.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - wanted[text]) * (balance * blame)[:, None]
-        back = SCALE * (error @ softmax.T)
-        back = gather(word, back[passage] * weight[:, None], n)
-        slopes = [gather(gram, back[owner] * part[:, None], len(used)), mean.T @ error, error.sum(0)]
+        error = (1 / (1 + np.exp(-np.clip(lead, -500, 500))) - toxic[text]) * balance * blame
+        back = np.bincount(word, error[passage] * weight, n)
+        back = SCALE * np.bincount(gram, back[owner] * part, len(used))
+        pull = vectors.T @ back
+        slopes = [np.outer(back, lean), np.stack([-pull, pull], 1), error.sum() * np.array([-1.0, 1.0])]
         for x, slope, m in zip(state, slopes, moments):
             m[0] += 0.1 * (slope - m[0])
             m[1] += 0.01 * (slope ** 2 - m[1])
@@ -140,17 +136,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, lo
     return train(sample["text"].chunk(0), sample["toxic"].to_numpy().astype(np.float64))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text",
+                   carry: bool = False) -> DataFrame:
     """``key``, score (0 to 1) and predicted (1 if the score is at least 0.5) of every row.
 
     A null text counts as empty, and an empty text gets the score of a text
-    without any evidence.  Repeated rows are all returned; other columns are
-    left out.
+    without any evidence.  Repeated rows are all returned.  Other columns are
+    left out, unless ``carry`` adds the whole input row as a struct ``row``.
     """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in text_steps(batches):
-            yield pa.RecordBatch.from_arrays([step["key"], pa.array(score_texts(model, step["text"]))], ["key", "score"])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, score double")
-    return found.select(F.col("key").alias(key), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    found = map_texts(docs, lambda texts: [pa.array(score_texts(model, texts))], "score double", key, text, carry)
+    return found.select(key, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *["row"] * carry)
