@@ -18,28 +18,24 @@ from urlsentry.llm.toxicity import fit_toxicity, score_toxicity
 from urlsentry.sources.tables import read_table
 
 
-def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Documents whose id is among the chosen, one row for each id, with all columns."""
-    rows = docs.join(chosen.select(F.col("doc_id").alias("_chosen")).distinct(), F.col("doc_id") == F.col("_chosen"), "left_semi")
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
-    found = identify_languages(docs, fit_languages(docs))
-    return keep(docs, found.where("lang_pred <> 'und'"))
+    found = identify_languages(docs, fit_languages(docs), carry=True)
+    return found.where("lang_pred <> 'und'").select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on the labelled ones, calls toxic."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return keep(docs, score_toxicity(docs, model).where("predicted = 0"))
+    return score_toxicity(docs, model, carry=True).where("predicted = 0").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return keep(docs, simhash_groups(docs, width=4, distance=4).where("doc_id = component_id"))
+    """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
+    first = simhash_groups(docs, width=4, distance=4).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    rows = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
+    same = Window.partitionBy("doc_id").orderBy("doc_id")
+    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
