@@ -15,6 +15,8 @@ from urlsentry.session import new_work_dir
 
 #: Text that one vectorised step holds at a time; a single longer text forms a step of its own.
 STEP_BYTES = 16 << 20
+#: The same for scoring texts word by word, which takes many times the memory of the text.
+SCORED_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -56,6 +58,7 @@ def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: i
             stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], found: str, key: str, text: str,
@@ -76,7 +79,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if carry:
             batches = (b.append_column(f"_{own}", b["text"]) for b in batches)
-        for step in text_steps(batches):
+        for step in text_steps(batches, limit=SCORED_BYTES):
             values = dict(zip(made.names, compute(step["text"])))
             yield pa.RecordBatch.from_arrays([values[c] if c in values else step[c] for c in schema.names], schema.names)
 
