@@ -33,14 +33,20 @@ LATTICE_BYTES = 4 << 20
 NEGLIGIBLE = 100.0
 #: Code points are below this.
 CHARS = 0x110000
+#: All bits of a 64-bit word.
+WORD = (1 << 64) - 1
 
 
 @dataclass
 class Vocabulary:
-    """A trie of pieces: sorted keys state * CHARS + code point, next states, and each state's piece and log-probability."""
+    """A trie of pieces: sorted keys state * CHARS + code point, next states, and each state's piece and log-probability.
+
+    ``starts`` has the next state of every code point at the root, 0 if none.
+    """
 
     keys: np.ndarray
     nexts: np.ndarray
+    starts: np.ndarray
     piece: np.ndarray
     weight: np.ndarray
     size: int
@@ -73,7 +79,10 @@ def vocabulary(path: str, sharpness: float) -> Vocabulary:
             state = edges[key]
         found[state] = (i, sharpness * s)
     keys = np.array(sorted(edges), np.int64)
-    return Vocabulary(keys, np.array([edges[k] for k in keys.tolist()], np.int64), np.array([x[0] for x in found], np.int64),
+    nexts = np.array([edges[k] for k in keys.tolist()], np.int64)
+    starts = np.zeros(CHARS, np.int32)
+    starts[keys[keys < CHARS]] = nexts[keys < CHARS]
+    return Vocabulary(keys, nexts, starts, np.array([x[0] for x in found], np.int64),
                       np.array([x[1] for x in found]), size, [bytes_.get(f"<0x{b:02X}>", model.unk_id()) for b in range(256)],
                       sharpness * float(score.min()) - 1)
 
@@ -108,28 +117,34 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
     start = np.flatnonzero(~ends)
     state, depth, found = np.zeros(len(start), np.int64), 0, []
     while len(start):
-        inside = to_end[start] > depth
-        start, state = start[inside], state[inside]
-        key = state * CHARS + chars[start + depth]
-        at = np.minimum(np.searchsorted(vocab.keys, key), len(vocab.keys) - 1)
-        hit = vocab.keys[at] == key
         if depth == 0:
+            state = vocab.starts[chars[start]].astype(np.int64)
+            hit = state > 0
             # a character without a piece is spelt in bytes
-            lone = np.ones(len(chars), bool)
-            lone[start[hit][vocab.piece[vocab.nexts[at[hit]]] >= 0]] = False
-            lone = np.flatnonzero(lone & ~ends)
+            lone = start[~hit | (vocab.piece[state] < 0)]
             spelt = 1 + (chars[lone] > 0x7F) + (chars[lone] > 0x7FF) + (chars[lone] > 0xFFFF)
-            found.append((lone, lone + 1, vocab.size + chars[lone], spelt * vocab.byte_weight))
-        start, state, depth = start[hit], vocab.nexts[at[hit]], depth + 1
+            found.append((lone, 1, vocab.size + chars[lone], spelt * vocab.byte_weight))
+        else:
+            # a word's end is 0, which no piece holds
+            key = state * CHARS + chars[start + depth]
+            at = np.minimum(np.searchsorted(vocab.keys, key), len(vocab.keys) - 1)
+            hit = vocab.keys[at] == key
+            state = vocab.nexts[at]
+        start, state, depth = start[hit], state[hit], depth + 1
         full = vocab.piece[state] >= 0
-        found.append((start[full], start[full] + depth, vocab.piece[state[full]], vocab.weight[state[full]]))
-    source, target, piece, weight = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(source * (1 + depth) + depth - np.minimum(target - source, depth), kind="stable")  # longest first
-    source, target, piece, weight = source[order], target[order], piece[order], weight[order]
-    bounds = np.searchsorted(source, np.arange(len(chars) + 1))
+        found.append((start[full], depth, vocab.piece[state[full]], vocab.weight[state[full]]))
+    # a node's edges lie side by side, longest first; it has one edge of a length at most
+    count = np.bincount(np.concatenate([x[0] for x in found]), minlength=len(chars))
+    bounds = np.concatenate(([0], np.cumsum(count)))
+    source = np.repeat(np.arange(len(chars), dtype=np.int32), count)
+    target, piece, weight, free = np.empty_like(source), np.empty_like(source), np.empty(len(source)), bounds[:-1].copy()
+    for start, length, pieces, weights in reversed(found):
+        at = free[start]
+        target[at], piece[at], weight[at] = start + length, pieces, weights
+        free[start] = at + 1
     # total probability from each node to its word's end, nearest nodes first
     total = np.zeros(len(chars))
-    near = np.argsort(to_end, kind="stable")
+    near = np.argsort(to_end.astype(np.min_scalar_type(to_end.max(initial=0))), kind="stable")
     steps = np.searchsorted(to_end[near], np.arange(to_end.max(initial=0) + 2))
     for a, b in zip(steps[1:-1], steps[2:]):
         nodes = near[a:b]
@@ -143,33 +158,55 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
     return Lattice(first, bounds, source, target, piece, share, upto, ends)
 
 
-def uniform(*parts) -> np.ndarray:
-    """Numbers between 0 and 1 from a hash of the parts, which are whole numbers or arrays of them."""
-    x = np.uint64(0x243F6A8885A308D3)
-    with np.errstate(over="ignore"):
-        for p in parts:
-            x = (x ^ np.asarray(p).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+def uniform(*parts) -> np.ndarray | float:
+    """Numbers between 0 and 1 from a hash of the parts: whole numbers, then arrays of them."""
+    x = 0x243F6A8885A308D3
+    for p in parts:
+        if isinstance(p, np.ndarray):
+            x = (p.astype(np.uint64) ^ np.uint64(x)) * np.uint64(0x9E3779B97F4A7C15)
             x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             x = x ^ (x >> np.uint64(31))
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+        else:
+            x = (x ^ p) * 0x9E3779B97F4A7C15 & WORD
+            x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & WORD
+            x = x ^ (x >> 31)
+    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53) if isinstance(x, np.ndarray) else ((x >> 11) + 0.5) / (1 << 53)
 
 
 def draw(lattice: Lattice, words: np.ndarray, seeds: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
     """One segmentation of each word by its probability: edges, word by word, and each word's bounds among them."""
-    node, alive, steps = lattice.first[words], np.arange(len(words)), []
+    node, alive, steps, length = lattice.first[words], np.arange(len(words)), [], np.zeros(len(words), np.int64)
     while len(alive):
-        edge, wanted = lattice.bounds[node[alive]], node[alive] + uniform(seeds[alive], sample, len(steps))
+        edge, wanted = lattice.bounds[node[alive]], node[alive] + uniform(sample, len(steps), seeds[alive])
         late = np.flatnonzero(lattice.upto[edge] < wanted)
         while len(late):
             edge[late] += 1
             late = late[lattice.upto[edge[late]] < wanted[late]]
         steps.append((alive, edge))
-        node[alive] = lattice.target[edge]
-        alive = alive[~lattice.ends[node[alive]]]
-    if not steps:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    owner, edges = (np.concatenate(x) for x in zip(*steps))
-    return edges[np.argsort(owner, kind="stable")], np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(words)))))
+        reached = lattice.target[edge]
+        node[alive], length[alive] = reached, len(steps)
+        alive = alive[~lattice.ends[reached]]
+    bounds = np.concatenate(([0], np.cumsum(length)))
+    edges = np.empty(bounds[-1], np.int64)
+    for n, (owner, edge) in enumerate(steps):
+        edges[bounds[owner] + n] = edge
+    return edges, bounds
+
+
+def spell_out(pieces: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids with each character that has no piece replaced by its bytes, and the number of ids for each input piece."""
+    count = np.ones(len(pieces), np.int64)
+    lone = np.flatnonzero(pieces >= vocab.size)
+    chars, code = np.unique(pieces[lone] - vocab.size, return_inverse=True)
+    spelt = [[vocab.byte_ids[b] for b in chr(c).encode("utf-8", "surrogatepass")] for c in chars.tolist()]
+    lengths = np.array([len(x) for x in spelt], np.int64)
+    count[lone] = lengths[code]
+    ids = np.repeat(pieces, count).astype(np.int32)
+    if len(lone):
+        starts = (np.cumsum(count) - count)[lone]
+        table, first = np.concatenate(spelt), np.cumsum(lengths) - lengths
+        ids[ragged(starts, lengths[code])] = table[ragged(first[code], lengths[code])]
+    return ids, count
 
 
 def sample_text(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], seed: int, k: int) -> list[tuple[np.ndarray, float, float, float]]:
@@ -252,20 +289,17 @@ def sample_segmentations(docs: DataFrame, samples: int = 2, sharpness: float = 1
             place = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
             of_word = (uniform(np.repeat(seeds, np.diff(bounds)), place) * (1 << 53)).astype(np.int64)
             draws = [draw(lattice, codes, of_word, r) for r in range(samples)]
-            rows, ids, sizes = [], [], []
+            rows, chosen = [], []
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 own = [(e[w[a]:w[b]], w[a:b + 1] - w[a]) for e, w in draws]
                 found = [(np.zeros(0, np.int64), 0.0, 0.0, 0.0)] if empty[i] else sample_text(lattice, own, int(seeds[i]), samples)
                 for n, (edges, *numbers) in enumerate(found, 1):
-                    pieces = lattice.piece[edges]
-                    if (pieces >= vocab.size).any():
-                        pieces = np.array([x for p in pieces.tolist() for x in (
-                            [p] if p < vocab.size else [vocab.byte_ids[c] for c in chr(p - vocab.size).encode("utf-8", "surrogatepass")])])
                     rows.append((i, n, *numbers))
-                    ids.append(pieces.astype(np.int32))
-                    sizes.append(len(pieces))
+                    chosen.append(lattice.piece[edges])
             at, number, *numbers = (np.array(x) for x in zip(*rows))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.concatenate(ids)))
+            ids, count = spell_out(np.concatenate(chosen), vocab)
+            ends = np.concatenate(([0], np.cumsum(count)))[np.cumsum([0, *map(len, chosen)])]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([step["key"].take(pa.array(at)), pa.array(number, pa.int32()), lists, *map(pa.array, numbers)],
                                              ["key", "sample", "ids", "log_prob", "perturbed", "log_inclusion"])
 
