@@ -28,7 +28,7 @@ from urlsentry.llm.common import distinct_items, ragged, text_steps
 from urlsentry.llm.token_counts import piece_model, safe_parts
 
 #: Text whose lattice is held at a time.
-LATTICE_BYTES = 4 << 20
+LATTICE_BYTES = 1 << 20
 #: Parts less likely than this, as a negative logarithm, can't be told from impossible ones.
 NEGLIGIBLE = 100.0
 #: Code points are below this.
@@ -108,14 +108,14 @@ class Lattice:
 def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
     """All pieces that match in each word, and the probability of each given what comes before it."""
     marked = ["▁" + w.replace(" ", "▁") for w in words.to_pylist()]
-    chars = np.frombuffer("\x00".join([*marked, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    chars = np.frombuffer("\x00".join([*marked, ""]).encode("utf-32-le", "surrogatepass"), np.int32)
     lengths = np.fromiter(map(len, marked), np.int64, len(marked)) + 1
     first = np.cumsum(lengths) - lengths
     ends = np.zeros(len(chars), bool)
     ends[first + lengths - 1] = True
     to_end = np.repeat(first + lengths - 1, lengths) - np.arange(len(chars))
-    start = np.flatnonzero(~ends)
-    state, depth, found = np.zeros(len(start), np.int64), 0, []
+    to_end = to_end.astype(np.min_scalar_type(to_end.max(initial=0)))
+    start, depth, found = np.flatnonzero(~ends).astype(np.int32), 0, []
     while len(start):
         if depth == 0:
             state = vocab.starts[chars[start]].astype(np.int64)
@@ -138,14 +138,15 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
     bounds = np.concatenate(([0], np.cumsum(count)))
     source = np.repeat(np.arange(len(chars), dtype=np.int32), count)
     target, piece, weight, free = np.empty_like(source), np.empty_like(source), np.empty(len(source)), bounds[:-1].copy()
-    for start, length, pieces, weights in reversed(found):
+    while found:
+        start, length, pieces, weights = found.pop()
         at = free[start]
         target[at], piece[at], weight[at] = start + length, pieces, weights
         free[start] = at + 1
     # total probability from each node to its word's end, nearest nodes first
     total = np.zeros(len(chars))
-    near = np.argsort(to_end.astype(np.min_scalar_type(to_end.max(initial=0))), kind="stable")
-    steps = np.searchsorted(to_end[near], np.arange(to_end.max(initial=0) + 2))
+    near = np.argsort(to_end, kind="stable")
+    steps = np.searchsorted(to_end[near], np.arange(int(to_end.max(initial=0)) + 2))
     for a, b in zip(steps[1:-1], steps[2:]):
         nodes = near[a:b]
         count = bounds[nodes + 1] - bounds[nodes]
@@ -187,7 +188,7 @@ def draw(lattice: Lattice, words: np.ndarray, seeds: np.ndarray, sample: int) ->
         node[alive], length[alive] = reached, len(steps)
         alive = alive[~lattice.ends[reached]]
     bounds = np.concatenate(([0], np.cumsum(length)))
-    edges = np.empty(bounds[-1], np.int64)
+    edges = np.empty(bounds[-1], np.int32)
     for n, (owner, edge) in enumerate(steps):
         edges[bounds[owner] + n] = edge
     return edges, bounds
