@@ -8,9 +8,11 @@ raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urlsentry.operators.ordering import totals_before
+
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, with 0 for a zero denominator."""
@@ -100,26 +102,21 @@ def _score_counts(df: DataFrame, score_columns: list[str], label: str) -> DataFr
 
 def roc_curve(df: DataFrame, score_columns: list[str], label: str = "label") -> DataFrame:
     """fpr and tpr of ``score >= threshold`` at every distinct score, plus the origin."""
-    counts = _score_counts(df, score_columns, label)
-    by_model = Window.partitionBy("model")
-    running = by_model.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    curve = counts.select(
+    counts = totals_before(_score_counts(df, score_columns, label), "model", "score", ["pos", "neg"])
+    totals = counts.groupBy("model").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    curve = counts.join(F.broadcast(totals), "model").select(
         "model", F.col("score").alias("threshold"),
-        F.try_divide(F.sum("neg").over(running).cast("double"), F.sum("neg").over(by_model)).alias("fpr"),
-        F.try_divide(F.sum("pos").over(running).cast("double"), F.sum("pos").over(by_model)).alias("tpr"))
-    origin = counts.groupBy("model").agg(
-        F.try_divide(F.lit(0.0), F.sum("neg")).alias("fpr"),
-        F.try_divide(F.lit(0.0), F.sum("pos")).alias("tpr")).select(
-        "model", F.lit(None).cast("double").alias("threshold"), "fpr", "tpr")
+        F.try_divide((F.col("_neg") - F.col("neg_before")).cast("double"), F.col("_neg")).alias("fpr"),
+        F.try_divide((F.col("_pos") - F.col("pos_before")).cast("double"), F.col("_pos")).alias("tpr"))
+    origin = totals.select("model", F.lit(None).cast("double").alias("threshold"),
+                           F.try_divide(F.lit(0.0), F.col("_neg")).alias("fpr"),
+                           F.try_divide(F.lit(0.0), F.col("_pos")).alias("tpr"))
     return curve.unionByName(origin)
 
 
 def roc_auc(df: DataFrame, score_columns: list[str], label: str = "label") -> DataFrame:
     """Probability that a random positive outranks a random negative, ties half."""
-    counts = _score_counts(df, score_columns, label)
-    below = (Window.partitionBy("model").orderBy("score")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    pairs = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return pairs.groupBy("model").agg(
-        F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))),
+    counts = totals_before(_score_counts(df, score_columns, label), "model", "score", ["neg"])
+    return counts.groupBy("model").agg(
+        F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("neg"))),
                      F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))

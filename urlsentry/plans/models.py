@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.operators.ensemble import ALL_MODELS, vote_column
-from urlsentry.operators.features import FEATURE_SETS
+from urlsentry.operators.features import FEATURE_SETS, PageFeaturizerModel
 from urlsentry.operators.models import TUNED_MODELS, Ensemble, fit_model
+from urlsentry.operators.pages import split_valid
 from urlsentry.operators.trees import FOREST_PRESETS, TREE_PRESETS, fit_tree_model, tree_nodes
 from urlsentry.plans.context import feature_context
 from urlsentry.plans.evaluation import compare_models
 from urlsentry.session import new_work_dir
+from urlsentry.sources.tables import read_pages
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +68,8 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of the eight tuned models before saving and after reloading.
 
     Models and the fitted feature state are written to storage and reloaded
-    in a fresh session (its own SQL state), which re-scores the test pages.
+    in a fresh session (its own SQL state), which makes the features of the
+    raw test pages again and scores them.
     """
     ctx = feature_context(spark, base_dir)
     root = new_work_dir(spark, "model_store")
@@ -78,8 +81,9 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     fresh = spark.newSession()
     reloaded = Ensemble.load(fresh, f"{root}/models")
-    test_again = fresh.read.parquet(f"{ctx.path}/test_features")
-    reloaded.predict_all(test_again).select("row_id", *ALL_MODELS).write.mode("overwrite").parquet(
+    valid, _ = split_valid(read_pages(fresh, base_dir, "test"))
+    PageFeaturizerModel.load(fresh, f"{root}/features").transform(valid).write.parquet(f"{root}/test_features")
+    reloaded.predict_all(fresh.read.parquet(f"{root}/test_features")).select("row_id", *ALL_MODELS).write.mode("overwrite").parquet(
         f"{root}/after")
 
     before = spark.read.parquet(f"{root}/before")

@@ -1,9 +1,11 @@
 """Streaming jobs over crawled pages arriving with late rows.
 
-Both jobs read pages as a file stream with a declared schema, keep a
-10-day event-time watermark on ``fetched_at`` and drop repeated deliveries
-with streaming de-duplication state (copies share ``row_id`` and
-``fetched_at``, and the state is evicted once the watermark passes).
+Both jobs read pages as a file stream with a declared schema and drop repeated
+deliveries.  Daily counts keep a 10-day event-time watermark on ``fetched_at``
+and de-duplicate in streaming state (copies share ``row_id`` and
+``fetched_at``, and the state is evicted once the watermark passes).  Scoring
+accepts pages however late they come: what earlier batches wrote tells which
+pages are done.
 Progress and state live in a checkpoint folder, so a stopped job resumes
 where it left off without losing or repeating pages.  Sinks are written per
 micro-batch id with overwrite, so replaying a batch after a failure rewrites
@@ -28,12 +30,17 @@ log = logging.getLogger(__name__)
 LATENESS = "10 days"
 
 
-def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pages as a stream, de-duplicated within the lateness watermark."""
+def raw_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pages as a stream, repeated deliveries included."""
     reader = spark.readStream.schema(PAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(path)
+    return reader.parquet(path)
+
+
+def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pages as a stream, de-duplicated within the lateness watermark."""
+    pages = raw_page_stream(spark, path, max_files_per_trigger)
     return pages.withWatermark("fetched_at", LATENESS).dropDuplicates(["row_id", "fetched_at"])
 
 
@@ -82,17 +89,28 @@ def run_scoring(spark: SparkSession, source: str, featurizer_path: str, models_p
     """Score a page stream with stored state; decisions and quarantine per batch.
 
     The featurizer and the eight models are loaded from storage once and only
-    applied.  Returns the decisions table (row_id, url, vote).
+    applied.  A page that an earlier batch decided on or quarantined is left
+    out; the current batch's own files don't count, so a replay rewrites them.
+    Returns the decisions table (row_id, url, vote).
     """
     featurizer = PageFeaturizerModel.load(spark, featurizer_path)
     ensemble = Ensemble.load(spark, models_path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decisions, quarantine = score_batch(batch, featurizer, ensemble, seed)
-        decisions.write.mode("overwrite").parquet(f"{output}/decisions/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+    done = "row_id bigint, batch bigint"
+    tables = [f"{output}/decisions", f"{output}/quarantine"]
+    for table in tables:  # there is a table to read before the first batch
+        spark.createDataFrame([], done).write.mode("append").partitionBy("batch").parquet(table)
 
-    query = (page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            earlier = batch.sparkSession.read.schema(done).parquet(table).where(F.col("batch") != batch_id)
+            batch = batch.join(earlier, "row_id", "left_anti")
+        batch = batch.persist()
+        for table, rows in zip(tables, score_batch(batch, featurizer, ensemble, seed)):
+            rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.unpersist()
+
+    query = (raw_page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return decisions_table(spark, output)
