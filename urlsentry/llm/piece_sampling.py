@@ -28,7 +28,7 @@ from urlsentry.llm.common import distinct_items, ragged, text_steps
 from urlsentry.llm.token_counts import piece_model, safe_parts
 
 #: Text whose lattice is held at a time.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 2 << 20
 #: Parts less likely than this, as a negative logarithm, can't be told from impossible ones.
 NEGLIGIBLE = 100.0
 #: Code points are below this.
@@ -131,12 +131,13 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
             hit = vocab.keys[at] == key
             state = vocab.nexts[at]
         start, state, depth = start[hit], state[hit], depth + 1
-        full = vocab.piece[state] >= 0
-        found.append((start[full], depth, vocab.piece[state[full]], vocab.weight[state[full]]))
+        piece = vocab.piece[state]
+        full = np.flatnonzero(piece >= 0)
+        found.append((start[full], depth, piece[full], vocab.weight[state[full]]))
     # a node's edges lie side by side, longest first; it has one edge of a length at most
-    count = np.bincount(np.concatenate([x[0] for x in found]), minlength=len(chars))
-    bounds = np.concatenate(([0], np.cumsum(count)))
-    source = np.repeat(np.arange(len(chars), dtype=np.int32), count)
+    n_edges = np.bincount(np.concatenate([x[0] for x in found]), minlength=len(chars))
+    bounds = np.concatenate(([0], np.cumsum(n_edges)))
+    source = np.repeat(np.arange(len(chars), dtype=np.int32), n_edges)
     target, piece, weight, free = np.empty_like(source), np.empty_like(source), np.empty(len(source)), bounds[:-1].copy()
     while found:
         start, length, pieces, weights = found.pop()
@@ -152,9 +153,9 @@ def build_lattice(words: pa.Array, vocab: Vocabulary) -> Lattice:
         count = bounds[nodes + 1] - bounds[nodes]
         edges = ragged(bounds[nodes], count)
         total[nodes] = np.logaddexp.reduceat(weight[edges] + total[target[edges]], np.cumsum(count) - count)
-    share = np.exp(weight + total[target] - total[source])
+    share = np.exp(weight + total[target] - np.repeat(total, n_edges))
     running = np.concatenate(([0], np.cumsum(share)))
-    upto = source + np.minimum(1, running[1:] - running[bounds[source]])
+    upto = source + np.minimum(1, running[1:] - np.repeat(running[bounds[:-1]], n_edges))
     upto[bounds[1:][np.diff(bounds) > 0] - 1] = np.flatnonzero(np.diff(bounds)) + 1.0
     return Lattice(first, bounds, source, target, piece, share, upto, ends)
 
@@ -210,56 +211,77 @@ def spell_out(pieces: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.nda
     return ids, count
 
 
-def sample_text(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], seed: int, k: int) -> list[tuple[np.ndarray, float, float, float]]:
+def gumbel(u):
+    """Gumbel noise from a uniform number or an array of them."""
+    return -np.log(-np.log(u))
+
+
+def first_samples(lattice: Lattice, edges: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, k: int) -> Iterator[tuple]:
+    """Take one segmentation of each text: its log-probability, perturbed value, and the best ``k`` parts of what remains.
+
+    A part is given by its highest perturbed value and the place of the piece
+    that differs.  ``bounds`` are the texts' bounds among the edges.
+    """
+    text, share, source = np.repeat(np.arange(len(seeds)), np.diff(bounds)), lattice.share[edges], lattice.source[edges]
+    running = np.concatenate(([0.0], np.cumsum(np.log(share))))
+    before = running[:-1] - running[bounds[:-1]][text]
+    open_ = np.flatnonzero((before > -NEGLIGIBLE) & (lattice.bounds[source + 1] - lattice.bounds[source] > 1))
+    text, value = text[open_], gumbel(uniform(seeds, 0, 1))
+    places, mass = open_ - bounds[text], before[open_] + np.log(np.maximum(1 - share[open_], 1e-300))
+    best = -np.logaddexp(-value[text], -(mass + gumbel(uniform(seeds[text], 1, 3, places))))
+    order = np.lexsort((-best, text))
+    starts = np.searchsorted(text, np.arange(len(seeds) + 1))
+    for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+        top = order[a:min(b, a + k)]
+        yield float(running[bounds[i + 1]] - running[bounds[i]]), float(value[i]), list(zip(best[top].tolist(), places[top].tolist()))
+
+
+def sample_text(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], seed: int, k: int,
+                first: tuple) -> list[tuple[np.ndarray, float, float, float]]:
     """Up to ``k`` distinct segmentations: edges, log-probability, perturbed value and log of the inclusion probability.
 
     ``draws`` are independent segmentations of the text, with the words'
-    bounds.  They fill in what follows the piece that a part differs by.
+    bounds.  The first is taken as it is, with what ``first_samples`` says of
+    it; the others fill in what follows the piece that a part differs by.
     """
-    gumbel = lambda u: -np.log(-np.log(u))
-    taken, parts = [], []
-    first = float(gumbel(uniform(seed, 0, 1)))
-    parts.append((-first, 0, None, 0, (), 0.0))
+    logp, value, remaining = first
+    taken = [(draws[0][0], logp, value)]
+    parts = [(-best, (1 << 40) + p, draws[0], p, (int(draws[0][0][p]),)) for best, p in remaining]
     while parts and len(taken) < k:
-        value, _, parent, at, barred, _ = heapq.heappop(parts)
+        value, _, (old, words), at, barred = heapq.heappop(parts)
         value, (fresh, bounds) = -value, draws[len(taken)]
-        if parent is None:
-            edges, words = fresh, bounds
-        else:
-            old, words = parent
-            word = int(np.searchsorted(words, at, side="right")) - 1
-            head, node, step = [], int(lattice.source[old[at]]), 0
-            while not head or not lattice.ends[node]:
-                a, b = int(lattice.bounds[node]), int(lattice.bounds[node + 1])
-                share = lattice.share[a:b].copy()
-                if not head:
-                    share[np.array(barred) - a] = 0
-                total = np.cumsum(share)
-                edge = a + min(int(np.searchsorted(total, float(uniform(seed, len(taken), 2, step)) * total[-1])), int(np.flatnonzero(share)[-1]))
-                head.append(edge)
-                node, step = int(lattice.target[edge]), step + 1
-            edges = np.concatenate((old[:at], head, fresh[bounds[word + 1]:])).astype(np.int64)
-            words = np.concatenate((words[:word + 1], at + len(head) + bounds[word + 1:] - bounds[word + 1]))
+        word = int(np.searchsorted(words, at, side="right")) - 1
+        head, node, step = [], int(lattice.source[old[at]]), 0
+        while not head or not lattice.ends[node]:
+            a, b = int(lattice.bounds[node]), int(lattice.bounds[node + 1])
+            share = lattice.share[a:b]
+            if not head:
+                share = share.copy()
+                share[np.array(barred) - a] = 0
+            total = np.cumsum(share)
+            edge = a + min(int(np.searchsorted(total, uniform(seed, len(taken), 2, step) * total[-1])), int(np.flatnonzero(share)[-1]))
+            head.append(edge)
+            node, step = int(lattice.target[edge]), step + 1
+        edges = np.concatenate((old[:at], head, fresh[bounds[word + 1]:])).astype(np.int64)
+        words = np.concatenate((words[:word + 1], at + len(head) + bounds[word + 1:] - bounds[word + 1]))
         share = lattice.share[edges]
         before = np.concatenate(([0.0], np.cumsum(np.log(share))))
         taken.append((edges, float(before[-1]), value))
         # what else there is: the same pieces up to some place and another one there; later
         # places, less likely than the first by more than a double can tell, never come first
-        end = int(np.searchsorted(-before[:-1], NEGLIGIBLE - before[at])) if at < len(edges) else at
+        end = int(np.searchsorted(-before[:-1], NEGLIGIBLE - before[at]))
         places = np.arange(at, end)
         rest = 1 - share[at:end]
-        if barred and len(places):
-            rest[0] -= lattice.share[list(barred)].sum()
+        rest[0] -= lattice.share[list(barred)].sum()
         source = lattice.source[edges[at:end]]
         others = lattice.bounds[source + 1] - lattice.bounds[source] - 1
-        if len(places):
-            others[0] -= len(barred)
+        others[0] -= len(barred)
         open_ = others > 0
         places, mass = places[open_], before[at:end][open_] + np.log(np.maximum(rest[open_], 1e-300))
         best = -np.logaddexp(-value, -(mass + gumbel(uniform(seed, len(taken), 3, places))))
         for i in np.argsort(-best, kind="stable")[:k + 1 - len(taken)].tolist():
             p = int(places[i])
-            heapq.heappush(parts, (-float(best[i]), len(taken) * (1 << 40) + p, (edges, words), p, ((*barred, int(edges[p])) if p == at else (int(edges[p]),)), 0.0))
+            heapq.heappush(parts, (-float(best[i]), len(taken) * (1 << 40) + p, (edges, words), p, ((*barred, int(edges[p])) if p == at else (int(edges[p]),))))
     limit = -parts[0][0] if parts else -np.inf
     # an item gets in if its own perturbed value exceeds that of the first one left out
     odds = lambda logp: 0.0 if limit == -np.inf else float(np.log(-np.expm1(-np.exp(min(logp - limit, 500.0))))) if logp - limit > -30 else logp - limit
@@ -291,9 +313,10 @@ def sample_segmentations(docs: DataFrame, samples: int = 2, sharpness: float = 1
             of_word = (uniform(np.repeat(seeds, np.diff(bounds)), place) * (1 << 53)).astype(np.int64)
             draws = [draw(lattice, codes, of_word, r) for r in range(samples)]
             rows, chosen = [], []
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            firsts = first_samples(lattice, draws[0][0], draws[0][1][bounds], seeds, samples)
+            for i, (a, b, first) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), firsts)):
                 own = [(e[w[a]:w[b]], w[a:b + 1] - w[a]) for e, w in draws]
-                found = [(np.zeros(0, np.int64), 0.0, 0.0, 0.0)] if empty[i] else sample_text(lattice, own, int(seeds[i]), samples)
+                found = [(np.zeros(0, np.int64), 0.0, 0.0, 0.0)] if empty[i] else sample_text(lattice, own, int(seeds[i]), samples, first)
                 for n, (edges, *numbers) in enumerate(found, 1):
                     rows.append((i, n, *numbers))
                     chosen.append(lattice.piece[edges])
