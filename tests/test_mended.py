@@ -1,5 +1,8 @@
 """Small cases with known answers for reading, counting and fitting."""
 
+import os
+import shutil
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -8,6 +11,7 @@ from urlsentry.operators.metrics import roc_auc
 from urlsentry.operators.profile import tld_histogram
 from urlsentry.operators.trees import fit_forest_model
 from urlsentry.plans import evaluation, profiling, risk
+from urlsentry.plans.context import input_version
 from urlsentry.sources.csv import read_csv
 
 
@@ -65,3 +69,12 @@ def test_lookalikes_per_company_sum_to_the_report(spark):
     rows = risk.lookalike_by_company(spark, base).collect()
     assert sum(r["pages"] for r in rows) == lookalike_domains(spark, base).count()
     assert all(1 <= r["risky_domains"] <= r["pages"] for r in rows)
+
+
+def test_replaced_input_is_noticed(spark, tmp_path):
+    for table in ("web_train", "web_test", "text_labels", "suffix_rules"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), tmp_path)
+    first = input_version(spark, str(tmp_path))
+    assert input_version(spark, str(tmp_path)) == first
+    os.utime(tmp_path / "web_test.parquet", (1, 1))
+    assert input_version(spark, str(tmp_path)) != first

@@ -2,7 +2,7 @@
 
 Building the feature table means validating and balancing pages, fitting the
 clamp, scale and text model, and scoring every page's text: several jobs.
-The result is written once per session and input folder under the shared
+The result is written once per session and input files under the shared
 checkpoint root, and later queries read the written tables (lineage cut),
 instead of recomputing them.
 """
@@ -57,9 +57,16 @@ def build_context(spark: SparkSession, base_dir: str, out_dir: str, seed: int =
 _CONTEXTS: dict[tuple, FeatureContext] = {}
 
 
+def input_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Changes whenever a file that the features are made from is replaced, added or removed."""
+    details = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    return tuple(read_table(spark, base_dir, table).select(F.xxhash64(*details).alias("file")).distinct()
+                 .agg(F.bit_xor("file")).first()[0] for table in ("web_train", "web_test", "text_labels", "suffix_rules"))
+
+
 def feature_context(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> FeatureContext:
-    """The materialised feature state for ``base_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), seed)
+    """The materialised feature state for ``base_dir``, built once per session and state of its files."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), input_version(spark, base_dir), seed)
     ctx = _CONTEXTS.get(key)
     if ctx is None:
         ctx = build_context(spark, base_dir, new_work_dir(spark, "features"), seed)
