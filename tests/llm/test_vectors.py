@@ -1,6 +1,7 @@
 """Vector operators against all pairs."""
 
 import numpy as np
+import pytest
 
 from urlsentry.llm.bit_sliced import top_inner_products
 from urlsentry.llm.vector_graph import vector_duplicates
@@ -45,3 +46,18 @@ def test_vector_groups_match_all_pairs(spark):
     want = [(i, int(near[i].sum()) - 1, int(root[i]), root[i] == i) for i in range(300)] + [(i, 0, i, True) for i in range(300, 304)]
     assert sorted(tuple(r) for r in vector_duplicates(vectors).collect()) == want
     assert vector_duplicates(vectors.where("vec_id < 0")).count() == 0
+
+
+def test_groups_of_copies_are_linked_with_each_other(spark):
+    random = np.random.default_rng(8)
+    a, b = np.linalg.qr(random.normal(size=(16, 2)))[0].T
+    b = 0.948 * a + (1 - 0.948 ** 2) ** 0.5 * b
+    near = np.vstack([a + 0.001 * random.normal(size=(10, 16)), b + 0.001 * random.normal(size=(10, 16)), [a] * 10, [b] * 10])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "vec_id long, embedding array<double>")
+    assert sorted(tuple(r) for r in vector_duplicates(vectors).collect()) == [(i, 39, 0, i == 0) for i in range(40)]
+
+
+def test_too_few_links_are_an_error(spark):
+    _, vectors = made_up_vectors(spark)
+    with pytest.raises(RuntimeError, match="of the links"):
+        vector_duplicates(vectors, passes=1, most_passes=1, recall=1.01)

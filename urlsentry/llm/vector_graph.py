@@ -1,12 +1,14 @@
 """Near-duplicate vectors by a neighbour graph.
 
-Each vector first gets neighbours from short runs of vectors with similar sign
-patterns under random directions.  NN-descent then improves the lists: what is
-near to a near neighbour is compared too.  Links at the threshold join vectors
-into groups.  Where a list can't hold all links of a vector, it is enlarged to
-its whole group, whose members are compared block by block, so numbers of links
-are exact for all that was found.  An audit compares a sample with all vectors,
-and more directions are drawn until enough links are found.
+Equal vectors are searched as one, with their number.  Each vector first gets
+neighbours from short runs of vectors with similar sign patterns under random
+directions.  NN-descent then improves the lists: what is near to a near
+neighbour is compared too.  Every comparison that reaches the threshold joins
+two vectors into a group, whether or not a list has room for it, so a vector
+with many near copies is still joined to what lies beyond them.  All members of
+a group are then compared block by block, so numbers of links are exact for all
+that was found.  An audit compares a sample with all vectors, and more
+directions are drawn until enough links are found.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urlsentry.llm.common import stored
-from urlsentry.llm.components import component_roots
+from urlsentry.llm.components import component_roots, local_roots
 
 #: Vectors compared at once in a run; runs overlap by half.
 RUN = 512
@@ -29,6 +31,7 @@ RUN = 512
 DIRECTIONS = 24
 #: Group members that are compared at once.
 BLOCK = 1024
+EDGE = ["a", "b", "cosine", "joins"]
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -48,8 +51,12 @@ def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.pad(a, ((0, 0), (0, width - a.shape[1]))) @ np.pad(b, ((0, 0), (0, width - b.shape[1]))).T
 
 
-def first_neighbours(rows: DataFrame, passes: range, size: int, seed: int) -> DataFrame:
-    """Rows a, b, cosine: the ``size`` nearest of each vector within its run, for each pass."""
+def first_neighbours(rows: DataFrame, passes: range, threshold: float, size: int, seed: int) -> DataFrame:
+    """Rows a, b, cosine, joins: the ``size`` nearest of each vector within its run, for each pass.
+
+    Rows with ``joins`` connect all vectors of a run that are linked there,
+    directly or through others, by one row for each vector.
+    """
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = matrix(batch["v"])
@@ -74,50 +81,61 @@ def first_neighbours(rows: DataFrame, passes: range, size: int, seed: int) -> Da
         np.fill_diagonal(cosine, -2)
         n = min(size, len(ids) - 1)
         best = np.argpartition(-cosine, n - 1, axis=1)[:, :n]
-        return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, n)), pa.array(ids[best].ravel()),
-                                           pa.array(np.take_along_axis(cosine, best, 1).ravel())], ["a", "b", "cosine"])
+        root = local_roots(len(ids), *np.nonzero(cosine >= threshold))
+        apart = np.flatnonzero(root != np.arange(len(ids)))
+        a, b = np.append(np.repeat(np.arange(len(ids)), n), apart), np.append(best.ravel(), root[apart])
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(cosine[a, b]),
+                                           pa.array(np.arange(len(a)) >= best.size)], EDGE)
 
     kind = rows.schema["v"].dataType.simpleString()
-    # the hash parts vectors with the same code, so that no task gets all of a large group
-    coded = rows.mapInArrow(codes, f"code long, id long, v {kind}").withColumn("part", F.xxhash64("id"))
+    # the hash parts vectors with the same code, in another order each pass, so that no task gets all of a large group
+    coded = rows.mapInArrow(codes, f"code long, id long, v {kind}").withColumn("part", F.xxhash64("id", "code"))
     return (coded.repartitionByRange("code", "part").sortWithinPartitions("code", "part").select("id", "v")
-            .mapInArrow(runs, "a long, b long, cosine double"))
+            .mapInArrow(runs, "a long, b long, cosine double, joins boolean"))
 
 
 def best_lists(edges: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest distinct neighbours of each vector."""
+    """The ``size`` nearest distinct neighbours of each vector by place, and after them all others that join groups."""
     near = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return (edges.where("a <> b").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", F.row_number().over(near)).where(F.col("place") <= size).drop("place"))
+    return (edges.where("a <> b").groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+            .withColumn("place", F.row_number().over(near)).where((F.col("place") <= size) | F.col("joins")))
 
 
-def descend(lists: DataFrame, rows: DataFrame, reach: float, size: int) -> DataFrame:
+def descend(lists: DataFrame, rows: DataFrame, threshold: float, size: int) -> DataFrame:
     """One round of NN-descent: compare each vector with its neighbours' neighbours and keep the nearest.
 
     Two linked vectors with a common link lie within twice the link's angle of
-    each other, so only neighbours within ``reach``, its cosine, lead further.
+    each other, so only neighbours within that lead further.  A new link joins
+    groups unless both vectors are linked with the neighbour they share.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = matrix(batch["va"]), matrix(batch["vb"])
             width = min(x.shape[1], y.shape[1])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array((x[:, :width] * y[:, :width]).sum(1))], ["a", "b", "cosine"])
+            cosine = (x[:, :width] * y[:, :width]).sum(1)
+            joins = (cosine >= threshold) & ~batch["joined"].to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(cosine), pa.array(joins)], EDGE)
 
-    near = lists.where(F.col("cosine") >= reach).select("a", "b")
-    back = near.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    reach = float(np.cos(min(np.pi, 2 * np.arccos(threshold))))
+    near = lists.where((F.col("place") <= size) & (F.col("cosine") >= reach)).select("a", "b", (F.col("cosine") >= threshold).alias("joined"))
+    back = near.select(F.col("b").alias("a"), F.col("a").alias("b"), "joined")
     # a vector that many others list passes on as many of them as a list holds
     few = Window.partitionBy("a").orderBy(F.xxhash64("b"))
-    both = near.unionByName(back.withColumn("n", F.row_number().over(few)).where(F.col("n") <= size).drop("n")).distinct()
+    both = near.unionByName(back.withColumn("n", F.row_number().over(few)).where(F.col("n") <= size).drop("n"))
+    both = both.groupBy("a", "b").agg(F.max("joined").alias("joined"))
     pairs = (both.alias("x").join(both.alias("y"), F.col("x.a") == F.col("y.a")).where("x.b < y.b")
-             .select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+             .select(F.col("x.b").alias("a"), F.col("y.b").alias("b"), (F.col("x.joined") & F.col("y.joined")).alias("joined"))
+             .groupBy("a", "b").agg(F.max("joined").alias("joined"))
              .join(lists.select("a", "b"), ["a", "b"], "left_anti"))
     of = lambda name, vector: rows.select(F.col("id").alias(name), F.col("v").alias(vector))
-    met = pairs.join(of("a", "va"), "a").join(of("b", "vb"), "b").select("a", "b", "va", "vb").mapInArrow(compare, "a long, b long, cosine double")
-    return best_lists(lists.unionByName(met).unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")), size)
+    met = (pairs.join(of("a", "va"), "a").join(of("b", "vb"), "b").select("a", "b", "va", "vb", "joined")
+           .mapInArrow(compare, "a long, b long, cosine double, joins boolean"))
+    back = met.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.lit(False).alias("joins"))
+    return best_lists(lists.select(*EDGE).unionByName(met).unionByName(back), size)
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Compare all members (root, id, v) of each group: rows id and n, the number of links.
+    """Compare all members (root, id, v, copies) of each group: rows id and n, the number of links with copies of others.
 
     Large groups are dealt into blocks that meet pairwise; pairs never leave
     the task that compares them.
@@ -125,11 +143,11 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     dealt = (members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "v"))
+             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "v", "copies"))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        unit, ids, own = matrix(group["v"].chunk(0)), group["id"].to_numpy(), group["own"].to_numpy()
+        unit, ids, own, copies = matrix(group["v"].chunk(0)), *(group[c].to_numpy() for c in ("id", "own", "copies"))
         first = own == group["low"][0].as_py()
         same = group["low"][0].as_py() == group["high"][0].as_py()
         count = np.zeros(len(ids), np.int64)
@@ -138,9 +156,9 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
             near = unit[left[k:k + BLOCK]] @ unit[right].T >= threshold
             if same:
                 near[np.arange(len(near)), np.arange(k, k + len(near))] = False
-            count[left[k:k + BLOCK]] += near.sum(1)
+            count[left[k:k + BLOCK]] += near @ copies[right]
             if not same:
-                count[right] += near.sum(0)
+                count[right] += copies[left[k:k + BLOCK]] @ near
         return pa.table({"id": ids, "n": count})
 
     found = dealt.groupBy("root", "low", "high").applyInArrow(compare, "id long, n long")
@@ -148,7 +166,7 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of about ``sample`` vectors, found by comparison with all, that ``counts`` has."""
+    """Share of the links of about ``sample`` distinct vectors with others, found by comparison with all, that ``counts`` has."""
     total = rows.count()
     share = min(1.0, sample / max(total, 1))
     asked = rows.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_000)) < int(share * 1_000_000)).toArrow().combine_chunks()
@@ -160,7 +178,7 @@ def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) ->
         for batch in batches:
             near = similar(unit, matrix(batch["v"])) >= threshold
             near &= ids[:, None] != batch["id"].to_numpy()[None]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(1))], ["id", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ batch["copies"].to_numpy())], ["id", "links"])
 
     true = rows.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     r = true.join(counts, "id", "left").agg(F.sum("links"), F.sum(F.least("links", F.coalesce("n", F.lit(0))))).first()
@@ -177,29 +195,33 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5,
     its own).  Vectors that are null, zero or hold null or non-finite components
     have no links.  Rows that share a key are linked like any others if their
     vectors are.  ``passes`` is doubled, up to ``most_passes``, until the audit
-    of about ``sample`` vectors finds ``recall`` of their links.
+    of about ``sample`` vectors finds ``recall`` of their links; if it never
+    does, a RuntimeError says how many were found.
     """
     every = stored(vectors.select(F.monotonically_increasing_id().alias("id"), F.col(key).alias("key"), F.col(vector).alias("v")), "vectors")
-    plain = every.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-                        & F.exists("v", lambda x: x != 0)).select("id", "v")
-    reach = float(np.cos(min(np.pi, 2 * np.arccos(threshold))))
+    valid = every.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+                        & F.exists("v", lambda x: x != 0))
+    plain = stored(valid.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors-distinct")
     done, lists = 0, None
     while True:
-        new = first_neighbours(plain, range(done, passes), size, seed)
-        lists = stored(best_lists(new if lists is None else new.unionByName(lists), size), "vector-lists")
+        new = first_neighbours(plain, range(done, passes), threshold, size, seed)
+        lists = stored(best_lists(new if lists is None else new.unionByName(lists.select(*EDGE)), size), "vector-lists")
         for _ in range(rounds):
-            lists = stored(descend(lists, plain, reach, size), "vector-lists")
-        roots = component_roots(lists.where(F.col("cosine") >= threshold).select("a", "b"))
+            lists = stored(descend(lists, plain, threshold, size), "vector-lists")
+        roots = component_roots(lists.where("joins").select("a", "b"))
         grouped = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-        counts = count_links(grouped.join(plain, F.col("node") == F.col("id")).select("root", "id", "v"), threshold)
+        counts = count_links(grouped.join(plain, F.col("node") == F.col("id")).select("root", "id", "v", "copies"), threshold)
         found = audit(plain, counts, threshold, sample)
         logging.getLogger(__name__).info("%d passes found %.3f of the links", passes, found)
-        if found >= recall or passes >= most_passes:
+        if found >= recall:
             break
+        if passes >= most_passes:
+            raise RuntimeError(f"{passes} passes found {found:.3f} of the links, fewer than {recall}; allow more by most_passes")
         done, passes = passes, min(2 * passes, most_passes)
-    named = every.select("id", "key").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "root", F.coalesce("root", "id"))
+    groups = (plain.join(roots.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
+              .select("v", F.coalesce("root", "id").alias("root"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")))
+    named = every.join(groups, "v", "left").select("key", F.coalesce("root", "id").alias("root"), "n")
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
-    return (named.join(smallest, "root").join(counts, "id", "left")
+    return (named.join(smallest, "root")
             .select(F.col("key").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), "component_id",
                     (F.col("key") == F.col("component_id")).alias("kept")))
