@@ -165,6 +165,9 @@ def test_toxicity_of_misspelt_words(spark, odd_docs, no_docs):
     assert score_toxicity(no_docs, fit_toxicity(no_docs, labels)).count() == 0
 
 
+WORDS = ("Many words here. " * 9).strip()
+
+
 @pytest.mark.parametrize("page, text", [
     ("", ""),
     ("<main><p>One  &amp;\n two<em>three</em></p></main>", "One & twothree"),
@@ -175,6 +178,12 @@ def test_toxicity_of_misspelt_words(spark, odd_docs, no_docs):
      + "</p></div><aside><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></aside><form>Your name <button>Send</button></form>",
      "A plain title\n" + ("Many words here. " * 9).strip()),
     ("<article><p>Cut off in the midd", "Cut off in the midd"),
+    *[(f"<{tag}><nav><a href=/>Home</a></nav><article><p>{WORDS}</p><p>{WORDS}</p></article><div class='comments'><p>{WORDS * 9}</p></div></{tag.split()[0]}>",
+       f"{WORDS}\n{WORDS}") for tag in ("div class='has-sidebar'", "div class='no-sidebar'", "section class='wy-nav-content-wrap'", "form")],
+    *[(f"<{tag}><nav><a href=/>Home</a></nav><div><p>{WORDS}</p><p>{WORDS}</p></div></{tag.split()[0]}><footer>Made by us</footer>", f"{WORDS}\n{WORDS}")
+      for tag in ("div class='has-sidebar'", "section class='wy-nav-content-wrap'", "form id='page'")],
+    (f"<div class='sidebar'><main><p>{WORDS}</p></main></div>", WORDS),
+    (f"<article><p>{WORDS}</p></article><div class='related-posts'><article><p>Another title</p></article></div>", WORDS),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text

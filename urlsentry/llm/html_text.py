@@ -29,6 +29,9 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold no article text, and words in a class, id or role that say so.
 ASIDE = set("nav header footer aside form button menu dialog".split())
+#: Share of the page's main text from which an element is taken for a wrapper of the article: where only part of a
+#: name says aside, as in has-sidebar, or the element is a form; and where the element itself is named so.
+WRAPS, NAMED_WRAPS = 0.5, 0.9
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|masthead|side-?bar|aside|related|"
     r"comments?|respond|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|share|social|widget)(?:$|[\s_-])", re.I)
@@ -86,23 +89,58 @@ def block_tree() -> tuple:
     return grow(np.array([x for x, _ in LABELLED], float), np.array([y for _, y in LABELLED]))
 
 
-def says_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE or HIDDEN.search(attributes):
-        return True
-    return any(ASIDE_WORDS.search("".join(m)) for m in NAMED.findall(attributes)) if attributes and name not in ("body", "html") else False
+def says_aside(name: str, attributes: str) -> int:
+    """0 if nothing says that an element lies beside the article, 1 if part of a name does, 2 if a whole name does."""
+    if name in ASIDE and name != "form" or HIDDEN.search(attributes):
+        return 2
+    if attributes and name not in ("body", "html"):
+        names = " ".join("".join(m) for m in NAMED.findall(attributes))
+        if ASIDE_WORDS.search(names):
+            return 2 if any(ASIDE_WORDS.fullmatch(x) for x in names.split()) else 1
+    return int(name == "form")
+
+
+def beside(found: list[tuple[str, int, int, int, bool]], named: list[list[int]]) -> list[bool]:
+    """Whether each of ``named`` lies beside the article; the last value, False, is for text in none of them.
+
+    ``named`` gives what the name of an element says, the number of the one
+    around it or -1, and whether it holds an article element.
+    An element that holds most of the main text wraps the article, whatever its
+    name.  Main text is what lies in article elements, or anywhere if there are
+    none, outside links.  A long list of comments may outweigh the article, so
+    an element that is itself named so must hold an article element, and nearly
+    all of the main text.
+    """
+    main = [(words - linked, k) for _, words, linked, k, body in found if body]
+    if not any(words for words, _ in main):
+        main = [(words - linked, k) for _, words, linked, k, _ in found]
+    total = sum(words for words, _ in main)
+    held = [0] * (len(named) + 1)  # the last, -1, is the page
+    for words, k in main:
+        held[k] += words
+    for k in range(len(named) - 1, -1, -1):
+        _, around, body = named[k]
+        held[around] += held[k]
+        if body and around >= 0:
+            named[around][2] = True
+    apart = [False] * (len(named) + 1)
+    for k, (says, around, body) in enumerate(named):
+        apart[k] = apart[around] or held[k] <= (WRAPS if says == 1 else NAMED_WRAPS) * total or says == 2 and not body
+    return apart
 
 
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text blocks in page order: text, words, words in links, whether beside the article, whether in it."""
     found, text, open_tags = [], [], []
-    aside = body = links = 0
+    named, inside = [], -1
+    body = links = 0
     linked = at = 0
 
     def close() -> None:
         nonlocal linked
         words = unescape("".join(text)).split()
         if words:
-            found.append((" ".join(words), len(words), min(linked, len(words)), aside > 0, body > 0))
+            found.append((" ".join(words), len(words), min(linked, len(words)), inside, body > 0))
         text.clear()
         linked = 0
 
@@ -124,20 +162,24 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if name in VOID:
             continue
         if not m[2]:
-            state = (name, says_aside(name, m[4]), name in BODY, name == "a")
+            state = (name, inside, name in BODY, name == "a")
             open_tags.append(state)
+            if says := says_aside(name, m[4]):
+                named.append([says, inside, False])
+                inside = len(named) - 1
+            if name in BODY and inside >= 0:
+                named[inside][2] = True
+            body, links = body + state[2], links + state[3]
         elif any(x[0] == name for x in open_tags):
             # an end tag also ends what was left open inside its element
-            while (state := open_tags.pop())[0] != name:
-                aside, body, links = aside - state[1], body - state[2], links - state[3]
-            aside, body, links = aside - state[1], body - state[2], links - state[3]
-            continue
-        else:
-            continue
-        aside, body, links = aside + state[1], body + state[2], links + state[3]
+            ended = ""
+            while ended != name:
+                ended, inside, was_body, was_link = open_tags.pop()
+                body, links = body - was_body, links - was_link
     add(page[at:])
     close()
-    return found
+    apart = beside(found, named)
+    return [(text, words, linked, apart[k], body) for text, words, linked, k, body in found]
 
 
 def main_text(page: str) -> str:
