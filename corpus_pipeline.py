@@ -7,7 +7,7 @@ written table on, so a lost executor costs no more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.llm.common import stored
@@ -31,11 +31,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
-    first = simhash_groups(docs, width=4, distance=4).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    rows = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id, or any if no id is given.
+
+    Rows are told apart by a number, as ids may be null or shared by different
+    texts.  The numbered rows are written, so that each keeps its number.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash_groups(rows, width=4, distance=4, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min_by("_row", F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
