@@ -19,8 +19,15 @@ from urlsentry.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    found = identify_languages(docs, fit_languages(docs), carry=True)
+    """Drop documents without a language: null texts and texts without letters.
+
+    Languages are learned from the labelled documents; where none is labelled,
+    or all as undetermined, every text with a letter is kept.
+    """
+    model = fit_languages(docs.where("lang <> 'und'"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, carry=True)
     return found.where("lang_pred <> 'und'").select("row.*")
 
 

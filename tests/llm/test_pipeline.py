@@ -1,6 +1,15 @@
 """Stages that turn documents into training sequences."""
 
-from corpus_pipeline import one_of_each_group
+import pytest
+
+from corpus_pipeline import known_language, one_of_each_group
+
+
+@pytest.mark.parametrize("lang", ["NULL", "'und'", "IF(doc_id = 1, 'en', 'und')"])
+def test_texts_with_letters_are_kept_without_labels(spark, lang):
+    docs = spark.createDataFrame([(1, "Some words"), (2, "Ещё слова"), (3, "12 + 3"), (4, ""), (5, None)], "doc_id long, text string")
+    docs = docs.selectExpr("*", f"CAST({lang} AS string) AS lang")
+    assert sorted(r["doc_id"] for r in known_language(spark, docs, "").collect()) == [1, 2]
 
 
 def test_one_document_of_each_group_is_kept(spark):
