@@ -151,6 +151,12 @@ def test_languages_of_unseen_documents(spark, mid_dir, odd_docs, no_docs):
     assert identify_languages(odd_docs, fit_languages(no_docs)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(3000).selectExpr("IF(id < 2990, id, NULL) AS doc_id", "concat(IF(id < 2990, 'plain words ', 'ganz andere '), id) AS text",
+                                        "IF(id < 2990, 'en', 'de') AS lang")
+    assert fit_languages(docs, sample_rows=20).languages == ["de", "en"]
+
+
 def test_toxicity_of_misspelt_words(spark, odd_docs, no_docs):
     # made-up texts: "zorgblat" and its variants stand for toxic words
     clean = [" ".join(f"plain{(7 * i + k) % 40}" for k in range(30)) for i in range(200)]

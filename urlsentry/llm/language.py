@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urlsentry.llm.common import map_texts, text_steps
-from urlsentry.llm.ngrams import about, word_grams, words_of
+from urlsentry.llm.ngrams import word_grams, words_of
 
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
@@ -66,14 +66,17 @@ def script_of(words: pa.Array) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, sample_rows: int = 4000, key: str = "doc_id", text: str = "text",
                   label: str = "lang") -> LanguageModel:
-    """Learn n-grams and scripts of each value of ``label`` from about ``sample_rows`` whole texts.
+    """Learn n-grams and scripts of each value of ``label`` from about ``sample_rows`` whole texts of its own.
 
-    Rows without a text or label are left out.  Counting is spread over the
+    A language with fewer texts is learned from all of them, however rare it
+    is.  Rows without a text or label are left out.  Counting is spread over the
     tasks; the driver gets at most one number for each bucket and language.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).where(
         "text is not null and label is not null")
-    sample = rows.where(about(sample_rows, rows.select("label").count(), "key")).select("text", "label")
+    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("of"))
+    sample = rows.join(F.broadcast(sizes), "label").where(
+        F.pmod(F.xxhash64("key", "text", F.lit("sample")), F.col("of")) < sample_rows).select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in text_steps(batches):
