@@ -184,6 +184,7 @@ WORDS = ("Many words here. " * 9).strip()
      + "</p></div><aside><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></aside><form>Your name <button>Send</button></form>",
      "A plain title\n" + ("Many words here. " * 9).strip()),
     ("<article><p>Cut off in the midd", "Cut off in the midd"),
+    ("<article><p>Before <svg class='icon' width=\"9\"/>after.</p><p>More.</p><svg><title>Icon</title></svg><p>Last.</p></article>", "Before after.\nMore.\nLast."),
     *[(f"<{tag}><nav><a href=/>Home</a></nav><article><p>{WORDS}</p><p>{WORDS}</p></article><div class='comments'><p>{WORDS * 9}</p></div></{tag.split()[0]}>",
        f"{WORDS}\n{WORDS}") for tag in ("div class='has-sidebar'", "div class='no-sidebar'", "section class='wy-nav-content-wrap'", "form")],
     *[(f"<{tag}><nav><a href=/>Home</a></nav><div><p>{WORDS}</p><p>{WORDS}</p></div></{tag.split()[0]}><footer>Made by us</footer>", f"{WORDS}\n{WORDS}")
