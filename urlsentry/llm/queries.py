@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.llm.bit_sliced import top_inner_products
+from urlsentry.llm.filter_audit import audit_text_filters
 from urlsentry.llm.html_text import extract_main_text
 from urlsentry.llm.language import fit_languages, identify_languages
+from urlsentry.llm.lexical_search import search_documents
+from urlsentry.llm.license_scan import scan_licenses
 from urlsentry.llm.packing import pack_documents
 from urlsentry.llm.piece_sampling import sample_segmentations
 from urlsentry.llm.sharding import shard_documents
@@ -78,3 +81,18 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document into vocabulary pieces."""
     return sample_segmentations(read_table(spark, folder, "documents"), samples=2)
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes per source, in every order of the filters."""
+    return audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return scan_licenses(read_table(spark, folder, "documents")).drop("places")
