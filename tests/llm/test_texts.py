@@ -26,7 +26,7 @@ def odd_docs(spark):
     """Made-up texts: null, empty, blank, repeated and long ones, with columns that clash with inner names."""
     long = " ".join(f"word{i % 911}" for i in range(30_000))
     texts = [None, "", " \n\t ", "Hello, World.", "Hello, World.", "...", "a  b", " lead and trail ", "don't STOP İstanbul",
-             "<|endoftext|> x <|ENDOFTEXT|>", "日本語 テキスト", "été \U0001F600", "x" * 5000, long]
+             "<|endoftext|> x <|ENDOFTEXT|>", "BİLGİ. T.C. İ. İ, \u0958. \u0958\u093c, \u212a., ẞ.", "日本語 テキスト", "été \U0001F600", "x" * 5000, long]
     rows = [(i, t, None if i % 3 else "en") for i, t in enumerate(texts)] + [(3, "Hello, World.", "en")]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns(
         {"row": F.lit(1), "key": F.lit("k"), "size": F.lit(None).cast("int")}).cache()
@@ -204,7 +204,23 @@ def test_pages_keep_their_rows(spark):
 def test_carried_rows_keep_clashing_columns(spark):
     rows = [(1, None, "a", 0.5), (2, "plain words here", "b", None), (None, "", None, 1.0), (2, "plain words here", "b", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, `predicted` string, score double")
-    scored = score_toxicity(docs, ToxicityModel(np.zeros(BUCKETS), 0.0), carry=True)
+    scored = score_toxicity(docs, ToxicityModel(np.zeros(BUCKETS), -1.0), only_clean=True)
     assert sorted(scored.select("row.*").collect(), key=str) == sorted(docs.collect(), key=str)
     assert scored.select("row.*").columns == docs.columns
-    assert {r["score"] for r in scored.collect()} == {0.5}
+    assert {round(r["score"], 3) for r in scored.collect()} == {0.269}
+    assert score_toxicity(docs, ToxicityModel(np.zeros(BUCKETS), 1.0), only_clean=True).count() == 0
+
+
+@pytest.mark.parametrize("toxic", ["NULL", "0", "1", "doc_id % 2"])
+def test_no_text_is_toxic_without_evidence(spark, toxic):
+    """Texts that share no word say nothing about others, and neither do labels of one class."""
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('only', id) AS text")
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", f"CAST({toxic} AS int) AS toxic"))
+    assert score_toxicity(docs, model, only_clean=True).count() == 40
+
+
+def test_toxicity_is_learned_from_long_texts(spark):
+    # made-up texts: "zorgblat" stands for a toxic word
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat(concat('some plain words ', IF(id < 30, 'zorgblat ', 'and more ')), 2000) AS text")
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id < 30 AS int) AS toxic"))
+    assert {r["doc_id"] for r in score_toxicity(docs, model).where("predicted = 1").collect()} == set(range(30))

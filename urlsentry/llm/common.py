@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql.types import StructType
 from urlsentry.session import new_work_dir
 
 #: Text that one vectorised step holds at a time; a single longer text forms a step of its own.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 4 << 20
 #: The same for scoring texts word by word, which takes many times the memory of the text.
-SCORED_BYTES = 4 << 20
+SCORED_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -46,28 +47,39 @@ def running_offset(df: DataFrame, groups: list[str], key: str, weight: Column, o
             .select(*df.columns, out))
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system, as Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def text_steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text; nulls become empty texts."""
-    for batch in batches:
-        at = batch.schema.get_field_index(column)
-        batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
-        ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            reach = (ends[start - 1] if start else 0) + limit
-            stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-    pa.default_memory_pool().release_unused()  # the worker process lives on
+    try:
+        for batch in batches:
+            at = batch.schema.get_field_index(column)
+            batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
+            ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
+            start = 0
+            while start < batch.num_rows:
+                reach = (ends[start - 1] if start else 0) + limit
+                stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
+                yield batch.slice(start, stop - start)
+                start = stop
+    finally:
+        release_memory()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], found: str, key: str, text: str,
-              carry: bool = False) -> DataFrame:
+              keep: Callable[[dict[str, pa.Array]], pa.Array] | None = None) -> DataFrame:
     """``key`` of every row and the columns ``found`` that ``compute`` makes of its text.
 
-    With ``carry``, a struct ``row`` holds the whole input row, so that rows can
-    be chosen by what was found without joining them again.
+    ``keep`` tells from these columns which rows to return; a struct ``row``
+    then holds the whole input row, so that it needn't be joined again.
     """
+    carry = keep is not None
     own = docs.columns.index(text)
     others = [(f"_{k}", c) for k, c in enumerate(docs.columns) if c != text] if carry else []
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), *[F.col(f"`{c}`").alias(name) for name, c in others])
@@ -81,7 +93,8 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]]
             batches = (b.append_column(f"_{own}", b["text"]) for b in batches)
         for step in text_steps(batches, limit=SCORED_BYTES):
             values = dict(zip(made.names, compute(step["text"])))
-            yield pa.RecordBatch.from_arrays([values[c] if c in values else step[c] for c in schema.names], schema.names)
+            made_of_step = pa.RecordBatch.from_arrays([values[c] if c in values else step[c] for c in schema.names], schema.names)
+            yield made_of_step.filter(keep(values)) if carry else made_of_step
 
     whole = [F.struct(*[F.col(f"_{k}").alias(c) for k, c in enumerate(docs.columns)]).alias("row")] if carry else []
     return rows.mapInArrow(run, schema).select(F.col("_key").alias(key), *made.names, *whole)

@@ -173,7 +173,7 @@ def label_texts(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, key: str = "doc_id",
-                       text: str = "text", carry: bool = False) -> DataFrame:
+                       text: str = "text", only_known: bool = False) -> DataFrame:
     """Language of every whole text: ``key``, lang_pred, score and spans.
 
     ``score`` is the share of the text's letters in words of the main language,
@@ -181,8 +181,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     their language.  A text that is null or has no letter is ``und`` with score
     0 and no spans, and so is every text if the model knows no language.  A
     tie goes to the language first in order.  Repeated rows are all returned.
-    Other columns are left out, unless ``carry`` adds the whole input row as a
-    struct ``row``.
+    Other columns are left out, unless ``only_known`` is set: then only rows
+    with a language return, each whole as a struct ``row``.
     """
     return map_texts(docs, lambda texts: label_texts(model, texts, penalty), "lang_pred string, score double, "
-                     "spans array<struct<lang:string,first_word:long,words:long>>", key, text, carry)
+                     "spans array<struct<lang:string,first_word:long,words:long>>", key, text,
+                     (lambda found: pc.not_equal(found["lang_pred"], "und")) if only_known else None)

@@ -83,7 +83,9 @@ def encode_texts(path: str, texts: pa.Array) -> Iterator[np.ndarray]:
     """
     words, codes, bounds = distinct_items(pc.ascii_split_whitespace(texts))
     words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
-    cores = pc.if_else(pc.match_substring_regex(words, r"\pL[.,]+$"), pc.ascii_rtrim(words, ".,"), words)
+    # some letters, as a dotted capital I, end in a mark once they are normalised, and marks stay with what follows
+    parted = pc.and_not(pc.match_substring_regex(pc.utf8_normalize(words, "NFC"), r"\pL[.,]+$"), pc.match_substring_regex(words, r"\x{130}[.,]+$"))
+    cores = pc.if_else(parted, pc.ascii_rtrim(words, ".,"), words)
     tails = [w[len(c):] for w, c in zip(words.to_pylist(), cores.to_pylist())]
     units = pa.concat_arrays([cores, pa.array(tails, words.type)]).dictionary_encode()
     ids, sizes = encode_words(path, units.dictionary)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 17
 PASSAGE = 32
 #: A mean is multiplied by this, so that one toxic word among many weighs enough from the start.
 SCALE = 32.0
+#: Least score of a toxic text.
+TOXIC = 0.5
 #: Texts that a word must occur in to take part in training.
 SHARED = 4
 
@@ -50,16 +53,19 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, steps: int = 100, r
     """Fit n-gram vectors of ``size`` numbers and the softmax on all given texts together, by Adam steps.
 
     A text's error goes to its passages by how toxic they seem so far.  Words
-    of fewer than ``SHARED`` texts are left out of the fit.  With labels of one
-    class only, every text gets that class's share.
+    of fewer than ``SHARED`` texts are left out of the fit.  Without texts of
+    both classes that share words, nothing speaks for a text being toxic, and
+    every text scores 0.
     """
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    nothing_known = ToxicityModel(np.zeros(BUCKETS), -np.inf)
     if not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
+        return nothing_known
     words, codes, bounds = words_of(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     spread = np.bincount(np.unique(owner * len(words) + codes) % len(words), minlength=len(words))
     kept = spread >= min(SHARED, len(texts) // 4)
+    if not kept.any():
+        return nothing_known
     edges, text = passages(bounds)
     passage = np.repeat(np.arange(len(text)), np.diff(edges))
     pairs, times = np.unique((passage * len(words) + codes)[kept[codes]], return_counts=True)
@@ -117,9 +123,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, lo
                  key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Train on about ``sample_rows`` labelled texts, up to half of them toxic.
 
-    Only texts of at most ``longest`` characters serve for training, so that
-    the sample's size is bounded; scoring has no such limit.  Rows without a
-    text or label are left out, repeated labels of one document count once.
+    So that the sample's size is bounded, a text of more than ``longest``
+    characters takes part with that many, from a place drawn by its key;
+    scoring has no such limit.  Rows without a text or label are left out,
+    repeated labels of one document count once.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).alias("toxic")).where("key is not null and toxic in (0, 1)")
     marks = marks.groupBy("key").agg(F.max("toxic").alias("toxic"))
@@ -128,21 +135,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, lo
     few = min(half, sizes.get(1, 0))
     chosen = marks.where(F.when(F.col("toxic") == 1, about(half, sizes.get(1, 0), "key")).otherwise(
         about(sample_rows - few, sizes.get(0, 0), "key")))
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).where(F.length("text") <= longest)
+    rest = F.length(text) - longest
+    stretch = F.substr(text, F.pmod(F.xxhash64(key), rest).cast("int") + 1, F.lit(longest))
+    texts = docs.select(F.col(key).alias("_key"), F.when(rest > 0, stretch).otherwise(F.col(text)).alias("text")).where("text is not null")
     sample = texts.join(F.broadcast(chosen), F.col("_key") == F.col("key")).select("key", "text", "toxic").toArrow()
     sample = sample.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
-    if not len(sample):
-        return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    return train(sample["text"].chunk(0), sample["toxic"].to_numpy().astype(np.float64))
+    texts = sample["text"].chunk(0) if len(sample) else pa.array([], pa.string())
+    return train(texts, sample["toxic"].to_numpy().astype(np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text",
-                   carry: bool = False) -> DataFrame:
+                   only_clean: bool = False) -> DataFrame:
     """``key``, score (0 to 1) and predicted (1 if the score is at least 0.5) of every row.
 
     A null text counts as empty, and an empty text gets the score of a text
     without any evidence.  Repeated rows are all returned.  Other columns are
-    left out, unless ``carry`` adds the whole input row as a struct ``row``.
+    left out, unless ``only_clean`` is set: then only rows that aren't toxic
+    return, each whole as a struct ``row``.
     """
-    found = map_texts(docs, lambda texts: [pa.array(score_texts(model, texts))], "score double", key, text, carry)
-    return found.select(key, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *["row"] * carry)
+    found = map_texts(docs, lambda texts: [pa.array(score_texts(model, texts))], "score double", key, text,
+                      (lambda found: pc.less(found["score"], TOXIC)) if only_clean else None)
+    return found.select(key, "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), *["row"] * only_clean)
