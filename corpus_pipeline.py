@@ -27,14 +27,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = fit_languages(docs.where("lang <> 'und'"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, carry=True)
-    return found.where("lang_pred <> 'und'").select("row.*")
+    return identify_languages(docs, model, only_known=True).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the toxicity model, trained on the labelled ones, calls toxic."""
+    """Drop documents that the toxicity model, trained on the labelled ones, calls toxic: none without labels."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model, carry=True).where("predicted = 0").select("row.*")
+    return score_toxicity(docs, model, only_clean=True).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
