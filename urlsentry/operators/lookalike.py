@@ -12,12 +12,8 @@ token is exact whenever one lies within the threshold.  Strings longer than
 ``long_length`` would emit too many signatures; pairs involving them are
 found by an equi-join on string length (|len a - len b| <= d).
 
-Stage 2 (no cap): tokens with no candidate within the threshold.  Every
-candidate c satisfies lev(t, c) <= max(len t, len c), so with the shortest
-candidate length m the nearest distance is at most U = max(len t, m), and
-only candidates whose length differs from len t by at most U can reach it.
-Each remaining token is joined to the candidates of those lengths; this is
-the exact brute force, restricted to what stage 1 could not settle.
+Stage 2 (no cap): tokens with no candidate within the threshold are searched
+by blocks, at growing distances (``operators/edit_search.py``).
 """
 
 from __future__ import annotations
@@ -25,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urlsentry.operators.edit_search import nearest_by_blocks
+from urlsentry.session import shared_root
+
 LONG_LENGTH = 64
 
 
@@ -78,20 +77,8 @@ def within_threshold(tokens: DataFrame, cands: DataFrame, threshold: int = 2,
 
 
 def beyond_threshold(tokens: DataFrame, cands: DataFrame) -> DataFrame:
-    """Exact nearest candidate for tokens, searching length bands (stage 2)."""
-    shortest = cands.agg(F.min(F.length("stem")).alias("m")).first()["m"]
-    if shortest is None:
-        return tokens.limit(0).select("token", F.lit(None).cast("int").alias("edit_distance"),
-                                      F.lit(None).cast("string").alias("disguising_as"),
-                                      F.lit(None).cast("long").alias("src_pos"))
-    t = tokens.select("token").withColumn("_len", F.length("token"))
-    bound = F.greatest(F.col("_len"), F.lit(shortest))
-    t_band = t.select("token", F.explode(F.sequence(
-        F.greatest(F.col("_len") - bound, F.lit(0)), F.col("_len") + bound)).alias("_clen"))
-    c = cands.select("stem", "src_pos", F.length("stem").alias("_clen"))
-    pairs = t_band.join(c, "_clen", "inner").withColumn(
-        "edit_distance", F.levenshtein("token", "stem"))
-    return _best(pairs)
+    """Exact nearest candidate for tokens, however far it is (stage 2)."""
+    return _best(nearest_by_blocks(tokens, cands))
 
 
 def nearest_stems(tokens: DataFrame, cands: DataFrame, max_distance: int | None = None,
@@ -102,6 +89,9 @@ def nearest_stems(tokens: DataFrame, cands: DataFrame, max_distance: int | None
     whose nearest candidate is farther are absent.
     """
     toks = tokens.select("token").where(F.col("token").isNotNull()).distinct()
+    if max_distance is None or max_distance > threshold:
+        shared_root(tokens.sparkSession)
+        toks, cands = toks.checkpoint(), cands.checkpoint()  # both stages read them, and their sizes decide on the blocks
     near = within_threshold(toks, cands, threshold)
     if max_distance is not None and max_distance <= threshold:
         return near.where(F.col("edit_distance") <= max_distance)
