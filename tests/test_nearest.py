@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urlsentry.operators import edit_search
+from urlsentry.operators.knn import KNNModel
 from urlsentry.operators.lookalike import nearest_stems
 
 
@@ -34,3 +35,26 @@ def test_few_candidates_are_compared(spark):
     cands = spark.createDataFrame([(s, i) for i, s in enumerate(set(made_up_strings(4, 5000, "abcdefghijklmnopqrstuvwxyz", 12)))], "stem string, src_pos long")
     found = edit_search.nearest_by_blocks(tokens, cands)
     assert found.agg(F.sum("compared")).first()[0] < 0.1 * tokens.count() * cands.count()
+
+
+def test_cells_of_flags_that_hold_no_neighbour_are_skipped(spark):
+    """Rows with two 0/1 features: all neighbours share both flags, so other cells are never searched."""
+    train = spark.range(4000).selectExpr("id AS row_id", "CAST(id % 2 AS double) AS a", "CAST(id DIV 2 % 2 AS double) AS b",
+                                         "rand(1) AS c", "CAST(id % 3 = 0 AS int) AS label")
+    train = spark.createDataFrame(train.toPandas())
+    queries = train.where("row_id % 40 < 4")
+    model = KNNModel(train, ["a", "b", "c"], 5, cell_rows=1000)
+    assert model.neighbour_labels(queries).count() == 400
+    near = queries.select("row_id", "label", F.array("a", "b", "c").alias("x"), F.lit(0.5).alias("reach"))
+    assert len(model._cells.numbers) == 4
+    assert model._cells.to_search(near, 5, True).count() == 400
+    assert model._cells.to_search(near, 5, False).count() == 0
+
+
+def test_neighbours_without_training_rows_or_with_equal_ones(spark):
+    rows = spark.createDataFrame([(i, 1.0, 0.0, int(i < 3)) for i in range(50)], "row_id long, a double, b double, label int")
+    few = {r["row_id"]: r["prediction"] for r in KNNModel(rows.limit(0), ["a", "b"], 3).transform(rows).collect()}
+    assert few == {i: 0 for i in range(50)}
+    same = {r["row_id"]: r["neighbour_labels"] for r in KNNModel(rows, ["a", "b"], 4, cell_rows=10).neighbour_labels(rows).collect()}
+    assert same == {i: [1, 1, 1, 0] for i in range(50)}
+    assert KNNModel(rows, ["a", "b"], 4).transform(rows.limit(0)).collect() == []

@@ -80,11 +80,11 @@ def _brute_knn(xt, yt, xq, k):
 
 
 @pytest.mark.parametrize("k", [1, 4, 15])
-def test_knn_matches_brute_force_on_both_plans(spark, k):
+def test_knn_matches_brute_force_for_any_cells(spark, k):
     train, test, cols, xt, yt, xq = _knn_fixture(spark)
     expected = _brute_knn(xt, yt, xq, k)
-    for broadcast_rows, blocks in ((10_000, None), (10, 3)):
-        model = KNNModel(train, cols, k, broadcast_rows=broadcast_rows, blocks=blocks)
+    for cell_rows in (10_000, 60, 7):
+        model = KNNModel(train, cols, k, cell_rows=cell_rows)
         got = {r["row_id"]: r["prediction"] for r in model.transform(test).collect()}
         assert [got[1000 + i] for i in range(len(xq))] == expected
 

@@ -3,19 +3,13 @@
 Neighbours are the k training rows with the smallest Euclidean distance,
 ties broken by the smaller training key; every neighbour has one vote and a
 tied vote goes to 0.  Squared distances are summed in feature order, so the
-result is the same on every path.
+result is the same whatever the partitioning.
 
-Two physical plans, chosen by the size of the training table:
-
-* up to ``broadcast_rows`` training rows: the rows are shipped once to every
-  executor as a broadcast variable and each Arrow batch of query rows is
-  scored with NumPy inside ``mapInPandas`` -- no shuffle at all;
-* beyond it: a block nested loop.  Query rows are hashed into chunks and
-  training rows into blocks; each (chunk, block) pair meets in one
-  ``cogroup`` task that keeps only each query row's local top k, and the
-  per-row candidates (at most k per block) are merged by key.
-
-Pairs are never materialised as rows in either plan.
+Training rows are dealt into cells of neighbouring rows, each with a box that
+holds it.  Flags such as 0/1 features part cells first, as nothing spreads rows
+more.  A row searches the nearest cell, and then only cells whose box begins
+within its k-th distance so far.  Rows and cells meet in blocks of bounded
+size, so neither table is ever collected, and pairs are never rows.
 """
 
 from __future__ import annotations
@@ -24,17 +18,25 @@ import json
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The batch scorers below run in Python workers; shipping this module by value
-# means executors need NumPy and pandas but not this package installed.
+from urlsentry.session import shared_root
+
+# The functions below run in Python workers; shipping this module by value
+# means executors need NumPy and Arrow but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Training rows that a cell should hold, and most cells; larger cells are searched in blocks of this many rows.
+CELL_ROWS = 8192
+MOST_CELLS = 4096
+#: Training rows from which the borders of cells are taken.  Results don't depend on them.
+SAMPLE_ROWS = 50_000
+#: Rows searched at a time.
+QUERY_ROWS = 16_384
 _CELL_BUDGET = 4_000_000  # query rows x training rows per NumPy distance block
 
 
@@ -69,88 +71,154 @@ def nearest(q: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
     return idx_out, dist_out
 
 
-def _prepare_train(pdf: pd.DataFrame, features: list[str], key: str, label: str):
-    pdf = pdf.sort_values(key, kind="stable")
-    return (pdf[features].to_numpy(dtype=float), pdf[label].to_numpy(dtype=np.int64),
-            pdf[key].to_numpy(dtype=np.int64))
-
-
-NEIGHBOUR_SCHEMA = "row_id long, label int, neighbour_labels array<int>"
+def split(rows: np.ndarray, cells: int) -> tuple | int:
+    """Borders of about ``cells`` cells of equally many rows: (feature, limit, borders up to it, borders above), or 0."""
+    if cells > 1 and len(rows) > 1:
+        for feature in np.argsort(-rows.var(0), kind="stable"):
+            values = np.sort(rows[:, feature])
+            if values[0] < values[-1]:
+                limit = values[(len(values) - 1) // 2]
+                limit = limit if limit < values[-1] else values[np.searchsorted(values, limit) - 1]
+                low = rows[:, feature] <= limit
+                return int(feature), float(limit), split(rows[low], cells // 2), split(rows[~low], cells - cells // 2)
+    return 0
+
+
+def cell_of(rows: np.ndarray, borders: tuple | int, number: int = 1) -> np.ndarray:
+    """The cell of each row, numbered as nodes of a binary tree."""
+    if borders == 0 or not len(rows):
+        return np.full(len(rows), number)
+    feature, limit, below, above = borders
+    low, found = rows[:, feature] <= limit, np.empty(len(rows), np.int64)
+    found[low] = cell_of(rows[low], below, 2 * number)
+    found[~low] = cell_of(rows[~low], above, 2 * number + 1)
+    return found
+
+
+def gaps(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance from each row to each box; never more than to a row in it."""
+    total = np.zeros((len(rows), len(low)))
+    for j in range(rows.shape[1]):
+        gap = np.maximum(np.maximum(low[None, :, j] - rows[:, j:j + 1], rows[:, j:j + 1] - high[None, :, j]), 0)
+        total += gap * gap
+    return total
+
+
+def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+class Cells:
+    """Borders and boxes of the cells of a training table."""
+
+    def __init__(self, train: DataFrame, width: int, cell_rows: int):
+        total = train.count()
+        share = min(1.0, SAMPLE_ROWS / max(total, 1))
+        sample = train.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("x").toArrow()
+        rows = matrix(sample["x"], width) if len(sample) else np.zeros((0, width))
+        self.width = width
+        self.borders = split(rows, min(MOST_CELLS, -(-total // cell_rows)))
+        ends = [f(F.get("x", F.lit(j))) for f in (F.min, F.max) for j in range(width)]
+        self.numbers = self.blocks = np.zeros(0, np.int64)
+        boxes = self.deal(train).groupBy("cell").agg(F.count(F.lit(1)), *ends).orderBy("cell").collect()  # a row per cell
+        table = np.array([tuple(r) for r in boxes], float).reshape(-1, 2 + 2 * width)
+        self.numbers = table[:, 0].astype(np.int64)
+        self.blocks = np.ceil(table[:, 1] / (2 * cell_rows)).astype(np.int64)
+        self.low, self.high = table[:, 2:2 + width], table[:, 2 + width:]
+
+    def deal(self, train: DataFrame) -> DataFrame:
+        """Training rows with their cell and, once cells are counted, a block of it drawn by their key."""
+        borders, numbers, blocks, width = self.borders, self.numbers, self.blocks, self.width
+
+        def run(batches):
+            for batch in batches:
+                cell = cell_of(matrix(batch["x"], width), borders)
+                drawn = batch["key"].to_numpy(zero_copy_only=False).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+                block = drawn.astype(np.int64) % blocks[np.searchsorted(numbers, cell)] if len(numbers) else 0 * cell
+                yield batch.append_column("cell", pa.array(cell)).append_column("block", pa.array(block))
+
+        return train.mapInArrow(run, "key long, tlabel int, x array<double>, cell long, block long")
+
+    def to_search(self, queries: DataFrame, k: int, first: bool) -> DataFrame:
+        """Each query once for every block of cells to search: its nearest cell first, then the others within its k-th distance."""
+        numbers, blocks, low, high, width = self.numbers, self.blocks, self.low, self.high, self.width
+
+        def run(batches):
+            for whole in batches:
+                for start in range(0, whole.num_rows, 1024):
+                    batch = whole.slice(start, 1024)
+                    gap = gaps(matrix(batch["x"], width), low, high)
+                    near = np.zeros(gap.shape, bool)
+                    near[np.arange(len(gap)), gap.argmin(1)] = True
+                    if not first:
+                        near = ~near & (gap <= batch["reach"].to_numpy(zero_copy_only=False)[:, None])
+                    row, cell = np.nonzero(near)
+                    row, cell = np.repeat(row, blocks[cell]), np.repeat(cell, blocks[cell])
+                    place = np.arange(len(row)) - np.searchsorted(row * len(numbers) + cell, row * len(numbers) + cell)
+                    rows = batch.select(["row_id", "label", "x"]).take(pa.array(row))
+                    yield rows.append_column("cell", pa.array(numbers[cell])).append_column("block", pa.array(place))
+
+        return queries.mapInArrow(run, "row_id long, label int, x array<double>, cell long, block long")
+
+
+FOUND = pa.schema([("row_id", pa.int64()), ("label", pa.int32()), ("x", pa.list_(pa.float64())), ("near", pa.list_(pa.struct(
+    [("d", pa.float64()), ("key", pa.int64()), ("tlabel", pa.int32())])))])
 
 
 class KNNModel:
     """Training rows plus the feature list; predicts by exact neighbour vote."""
 
     def __init__(self, train: DataFrame, features: list[str], k: int, key: str = "row_id",
-                 label: str = "label", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 blocks: int | None = None):
+                 label: str = "label", cell_rows: int = CELL_ROWS):
         self.train = train.select(key, *features, F.col(label).cast("int").alias(label))
-        self.features, self.k, self.key, self.label = features, k, key, label
-        self.broadcast_rows, self.blocks = broadcast_rows, blocks
+        self.features, self.k, self.key, self.label, self.cell_rows = features, k, key, label, cell_rows
+        self._cells: Cells | None = None
+
+    def _vector(self):
+        return F.array(*[F.col(c).cast("double") for c in self.features]).alias("x")
 
     def neighbour_labels(self, queries: DataFrame, k: int | None = None) -> DataFrame:
         """row_id, label and the labels of the k nearest training rows, nearest first."""
         k = k or self.k
-        n_train = self.train.count()
-        q = queries.select(F.col(self.key).alias("row_id"),
-                           *[F.col(c).cast("double").alias(c) for c in self.features],
-                           (F.col(self.label).cast("int") if self.label in queries.columns
-                            else F.lit(None).cast("int")).alias("label"))
-        if n_train <= self.broadcast_rows:
-            return self._broadcast_plan(q, k)
-        return self._block_plan(q, k)
-
-    def _broadcast_plan(self, q: DataFrame, k: int) -> DataFrame:
-        spark = q.sparkSession
-        x, y, _ = _prepare_train(self.train.toPandas(), self.features, self.key, self.label)
-        shared = spark.sparkContext.broadcast((x, y))
-        features = list(self.features)
-
-        def score(batches):
-            xs, ys = shared.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                idx, _ = nearest(pdf[features].to_numpy(dtype=float), xs, k)
-                yield pd.DataFrame({"row_id": pdf["row_id"].to_numpy(),
-                                    "label": pdf["label"],
-                                    "neighbour_labels": list(ys[idx])})
-
-        return q.mapInPandas(score, NEIGHBOUR_SCHEMA)
-
-    def _block_plan(self, q: DataFrame, k: int) -> DataFrame:
-        spark = q.sparkSession
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = self.blocks or max(2, parts)
-        chunks = max(1, parts)
-        features, key, label = list(self.features), self.key, self.label
-        train = self.train.withColumn("_block", F.abs(F.xxhash64(key)) % blocks).withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-        query = q.withColumn("_chunk", F.abs(F.xxhash64("row_id")) % chunks).withColumn(
-            "_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-        def local_top(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-            if qpdf.empty or tpdf.empty:
-                return pd.DataFrame({"row_id": pd.Series([], dtype="int64"),
-                                     "label": pd.Series([], dtype="float64"),
-                                     "d": pd.Series([], dtype="float64"),
-                                     "tkey": pd.Series([], dtype="int64"),
-                                     "tlabel": pd.Series([], dtype="int64")})
-            x, y, ids = _prepare_train(tpdf, features, key, label)
-            idx, dist = nearest(qpdf[features].to_numpy(dtype=float), x, k)
-            m = idx.shape[1]
-            return pd.DataFrame({
-                "row_id": np.repeat(qpdf["row_id"].to_numpy(), m),
-                "label": np.repeat(qpdf["label"].to_numpy(dtype=float), m),
-                "d": dist.ravel(), "tkey": ids[idx].ravel(), "tlabel": y[idx].ravel()})
-
-        cands = query.groupBy("_chunk", "_block").cogroup(train.groupBy("_chunk", "_block")).applyInPandas(
-            local_top, "row_id long, label double, d double, tkey long, tlabel long")
-        merged = cands.groupBy("row_id").agg(
-            F.first(F.col("label").cast("int")).alias("label"),
-            F.slice(F.array_sort(F.collect_list(F.struct("d", "tkey", "tlabel"))), 1, k).alias("nb"))
-        return merged.select("row_id", "label",
-                             F.transform("nb", lambda s: s["tlabel"].cast("int")).alias("neighbour_labels"))
+        train = self.train.select(F.col(self.key).alias("key"), F.col(self.label).alias("tlabel"), self._vector())
+        label = F.col(self.label).cast("int") if self.label in queries.columns else F.lit(None).cast("int")
+        queries = queries.select(F.col(self.key).alias("row_id"), label.alias("label"), self._vector())
+        self._cells = self._cells or Cells(train, len(self.features), self.cell_rows)
+        if not len(self._cells.numbers):
+            return queries.select("row_id", "label", F.array().cast("array<int>").alias("neighbour_labels"))
+        shared_root(queries.sparkSession)
+        chunks = -(-queries.count() // QUERY_ROWS)
+        near = self._search(train, self._cells.to_search(queries, k, True), k, chunks).checkpoint()
+        reach = F.when(F.size("near") < k, float("inf")).otherwise(F.element_at("near", -1)["d"])
+        others = self._cells.to_search(near.select("row_id", "label", "x", reach.alias("reach")), k, False)
+        both = near.unionByName(self._search(train, others, k, chunks))
+        return self._merge(both, k).select("row_id", "label", F.transform("near", lambda n: n["tlabel"]).alias("neighbour_labels"))
+
+    @staticmethod
+    def _merge(found: DataFrame, k: int) -> DataFrame:
+        return found.groupBy("row_id").agg(F.first("label").alias("label"), F.first("x").alias("x"), F.slice(
+            F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+
+    def _search(self, train: DataFrame, asked: DataFrame, k: int, chunks: int) -> DataFrame:
+        """The k nearest rows of each query within the blocks it asks for."""
+        cells, width = self._cells, len(self.features)
+        dealt = cells.deal(train).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(max(1, chunks) - 1))))
+        asked = asked.withColumn("chunk", F.pmod(F.xxhash64("row_id"), F.lit(max(1, chunks))).cast("int"))
+
+        def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(queries) or not len(block):
+                return FOUND.empty_table()
+            block = block.sort_by("key")
+            index, distance = nearest(matrix(queries["x"], width), matrix(block["x"], width), k)
+            keys, labels = (block[c].to_numpy()[index].ravel() for c in ("key", "tlabel"))
+            near = pa.StructArray.from_arrays([pa.array(distance.ravel()), pa.array(keys), pa.array(labels, pa.int32())], ["d", "key", "tlabel"])
+            ends = pa.array(np.arange(len(index) + 1) * index.shape[1], pa.int32())
+            return pa.table([*(queries[c] for c in ("row_id", "label", "x")), pa.ListArray.from_arrays(ends, near)], FOUND.names)
+
+        by = ["cell", "block", "chunk"]
+        return self._merge(asked.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(
+            search, "row_id long, label int, x array<double>, near array<struct<d:double,key:long,tlabel:int>>"), k)
 
     def transform(self, queries: DataFrame, k: int | None = None) -> DataFrame:
         """row_id, prediction and label: majority of the k nearest, ties to 0."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.operators.features import FEATURE_SETS
-from urlsentry.operators.knn import DEFAULT_BROADCAST_ROWS, KNNModel
+from urlsentry.operators.knn import KNNModel
 from urlsentry.operators.naive_bayes import GaussianNB, GaussianNBModel
 from urlsentry.operators.trees import FOREST_PRESETS, TREE_PRESETS, fit_forest_model, fit_tree_model
 
@@ -97,11 +97,10 @@ class FittedModel:
         return cls(meta["name"], kind, meta["feature_set"], meta["params"], model)
 
 
-def fit_model(name: str, kind: str, feature_set: str, params: dict, train: DataFrame,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> FittedModel:
+def fit_model(name: str, kind: str, feature_set: str, params: dict, train: DataFrame) -> FittedModel:
     features = FEATURE_SETS[feature_set]
     if kind == "knn":
-        model = KNNModel(train, features, int(params["k"]), broadcast_rows=broadcast_rows)
+        model = KNNModel(train, features, int(params["k"]))
     elif kind == "nb":
         model = GaussianNB(featureCols=features, smoothing=float(params.get("smoothing", 1e-9))).fit(train)
     elif kind == "tree":

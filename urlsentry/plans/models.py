@@ -98,7 +98,7 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_vote_evaluate(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Tune, fit, store and reload the eight models, vote, and report quality.
 
-    k for both k-NN models comes from the hold-out error curve and naive Bayes
+    k for both k-NN models comes from held-out training pages and naive Bayes
     smoothing from the three-fold search; trees and forests use the tuned
     presets.  Returns the model comparison table of the reloaded models and
     the three votes on the valid test pages.
