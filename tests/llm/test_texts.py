@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -189,6 +190,15 @@ WORDS = ("Many words here. " * 9).strip()
        f"{WORDS}\n{WORDS}") for tag in ("div class='has-sidebar'", "div class='no-sidebar'", "section class='wy-nav-content-wrap'", "form")],
     *[(f"<{tag}><nav><a href=/>Home</a></nav><div><p>{WORDS}</p><p>{WORDS}</p></div></{tag.split()[0]}><footer>Made by us</footer>", f"{WORDS}\n{WORDS}")
       for tag in ("div class='has-sidebar'", "section class='wy-nav-content-wrap'", "form id='page'")],
+    # linked titles, paragraphs and list items, names that only sound like asides, short pages and short endings
+    (f"<article><h1><a href=1>A linked title</a></h1><p>{WORDS}</p><p><a href=2>A paragraph that is a link</a></p><ul><li><a href=3>One</a><li><a href=4>Two</a>"
+     f"<li><a href=5>Three</a></ul><p>{WORDS}</p></article>", f"A linked title\n{WORDS}\nA paragraph that is a link\nOne\nTwo\nThree\n{WORDS}"),
+    (f"<article><p>{WORDS}</p><p>{WORDS}</p><section class='market-share'><h2>Market share</h2><p>{WORDS}</p></section><div class='share-buttons'><a href=1>Post</a>"
+     f"<a href=2>Mail</a></div><section id='related-work'><h2>Other work</h2><p>{WORDS}</p></section></article>",
+     f"{WORDS}\n{WORDS}\nMarket share\n{WORDS}\nOther work\n{WORDS}"),
+    ("<p>Hello world.</p>", "Hello world."),
+    (f"<nav><a href=/>Home</a></nav><div><p>{WORDS}</p><p>That is all.</p><p>The end.</p></div><footer>Made by us</footer>", f"{WORDS}\nThat is all.\nThe end."),
+    ("<article><p>1 < 2 and <b title='>'>3</b> > 2</p></article>", "1 < 2 and 3 > 2"),
     (f"<div class='sidebar'><main><p>{WORDS}</p></main></div>", WORDS),
     (f"<article><p>{WORDS}</p></article><div class='related-posts'><article><p>Another title</p></article></div>", WORDS),
 ])
@@ -196,6 +206,13 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<p>x</div>", "<p title='>", "<script>", "<!-- ", "< ", "</a", "<div class='menu'><p>x", '<b "x>', "</script   ", "<svg/>"])
+def test_broken_pages_take_linear_time(part):
+    start = perf_counter()
+    main_text(part * (1_000_000 // len(part)))
+    assert perf_counter() - start < 10
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, "<article><p>Héé</p></article>")], "page_id long, url string, html string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "Héé", 3)]
