@@ -78,3 +78,15 @@ def test_replaced_input_is_noticed(spark, tmp_path):
     assert input_version(spark, str(tmp_path)) == first
     os.utime(tmp_path / "web_test.parquet", (1, 1))
     assert input_version(spark, str(tmp_path)) != first
+
+
+def test_csv_keeps_every_text_and_time(spark, tmp_path):
+    """Made-up texts that other CSV forms lose: nulls beside empty texts, quotes, line ends, outer white space."""
+    from datetime import datetime
+    from urlsentry.sources.csv import write_csv
+    texts = [None, "", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", " lead", "trail ", "\t", "NA", "null", "\u00e9 \U0001F600", "#x", '",\n"', "a\x00b", "\ufeffx"]
+    rows = [(i, t, 0.1 + i / 3, datetime(2026, 3, 1, 1, 2, 3, 456789 + i)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id long, text string, x double, at timestamp")
+    for part, df in (("all", table.repartition(3)), ("none", table.limit(0))):
+        path = write_csv(df, f"{tmp_path}/{part}", rows_a_file=4)
+        assert sorted(map(tuple, read_csv(spark, path, table.schema, null_tokens=()).collect())) == sorted(map(tuple, df.collect()))

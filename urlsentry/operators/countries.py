@@ -62,7 +62,8 @@ def with_group_size(df: DataFrame, key: str, out: str) -> DataFrame:
     """Attach each row's group size.
 
     Sizes come from a partial aggregate joined back on the key, so a hot key
-    is counted map-side instead of being gathered into one window task.
+    is counted map-side instead of being gathered into one window task.  Rows
+    stay where they are as long as there are few enough groups to broadcast.
     """
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    return df.join(sizes, key, "inner")
+    return df.join(checked_broadcast(sizes), key, "inner")

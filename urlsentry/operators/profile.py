@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urlsentry.functions.urls import last_label
+from urlsentry.operators.joins import checked_broadcast
 from urlsentry.operators.pages import distinct_pages
 
 LENGTH_COLUMNS = ["url_len", "js_len", "js_obf_len"]
@@ -92,11 +93,11 @@ def frequent_groups(pages: DataFrame, key: str, min_members: int = 50) -> DataFr
     """Rows whose ``key`` group has strictly more than ``min_members`` rows.
 
     Group sizes are a partial aggregate; the frequent keys are joined back with
-    a semi join, which adaptive execution broadcasts when they are small.
+    a semi join, by broadcast as long as there are few enough.
     """
     frequent = (pages.where(F.col(key).isNotNull()).groupBy(key).count()
                 .where(F.col("count") > min_members).select(key))
-    return pages.join(frequent, key, "left_semi")
+    return pages.join(checked_broadcast(frequent), key, "left_semi")
 
 
 def distinct_counts(pages: DataFrame, columns: list[str]) -> DataFrame:
