@@ -61,3 +61,19 @@ def test_too_few_links_are_an_error(spark):
     _, vectors = made_up_vectors(spark)
     with pytest.raises(RuntimeError, match="of the links"):
         vector_duplicates(vectors, passes=1, most_passes=1, recall=1.01)
+
+
+def test_one_large_group_hides_no_separate_pairs(spark):
+    """A cluster of hundreds beside many pairs just above the threshold, in a table many times the size of a run."""
+    random = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rest, first = unit(random.normal(size=(12_000, 32))), unit(random.normal(size=(1000, 32)))
+    side = random.normal(size=first.shape)
+    side = unit(side - (side * first).sum(1, keepdims=True) * first)
+    second = 0.905 * first + (1 - 0.905 ** 2) ** 0.5 * side
+    cluster = unit(rest[:1] + 0.01 * random.normal(size=(700, 32)))
+    table = np.vstack([first, second, cluster, rest[1:]])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in vector_duplicates(vectors).collect()}
+    assert sum(found[1000 + i]["component_id"] == i for i in range(1000)) >= 980
+    assert all(found[i]["n_links"] == 699 and found[i]["component_id"] == 2000 for i in range(2000, 2700))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from urlsentry.llm.common import stored
 from urlsentry.llm.components import component_roots, local_roots
+from urlsentry.operators.joins import checked_broadcast
 
 #: Vectors compared at once in a run; runs overlap by half.
 RUN = 512
@@ -140,8 +141,9 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     Large groups are dealt into blocks that meet pairwise; pairs never leave
     the task that compares them.
     """
-    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = (members.join(checked_broadcast(sizes), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "v", "copies"))
 
@@ -166,7 +168,10 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of about ``sample`` distinct vectors with others, found by comparison with all, that ``counts`` has."""
+    """Share of a vector's links that ``counts`` has, as the mean over those of about ``sample`` distinct vectors that have any.
+
+    Every vector weighs the same, so that one large group can't hide what small ones lost.
+    """
     total = rows.count()
     share = min(1.0, sample / max(total, 1))
     asked = rows.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_000)) < int(share * 1_000_000)).toArrow().combine_chunks()
@@ -181,12 +186,38 @@ def audit(rows: DataFrame, counts: DataFrame, threshold: float, sample: int) ->
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ batch["copies"].to_numpy())], ["id", "links"])
 
     true = rows.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    r = true.join(counts, "id", "left").agg(F.sum("links"), F.sum(F.least("links", F.coalesce("n", F.lit(0))))).first()
-    return r[1] / r[0] if r[0] else 1.0
+    own = F.least("links", F.coalesce("n", F.lit(0))) / F.col("links")
+    found = true.where("links > 0").join(counts, "id", "left").agg(F.avg(own)).first()[0]
+    return 1.0 if found is None else found
+
+
+def named_by_smallest(rows: DataFrame) -> DataFrame:
+    """Adds ``component_id``, the smallest ``key`` of each ``root``; rows of large groups stay where they are."""
+    smallest = rows.groupBy("root").agg(F.min("key").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    large = checked_broadcast(smallest.where(F.col("size") > BLOCK).select("root", "component_id", F.lit(True).alias("large")))
+    found = rows.join(large, "root", "left")
+    rest = found.where(F.isnull("large")).drop("component_id").join(smallest.where(F.col("size") <= BLOCK).drop("size"), "root")
+    return found.where("large").unionByName(rest)
+
+
+def passes_for(rows: int, threshold: float) -> int:
+    """Passes after which two vectors at the threshold have met in a run with a probability of about 0.99.
+
+    A random direction has them on the same side but for their angle's share of
+    a half turn, and each halving of the table down to a run takes one direction.
+    """
+    met = (1 - np.arccos(min(1.0, threshold)) / np.pi) ** np.log2(max(1.0, rows / RUN))
+    return 1 if met > 0.99 else int(np.ceil(np.log(0.01) / np.log(1 - met)))
+
+
+def links_in(lists: DataFrame, threshold: float, size: int) -> tuple[int, bool]:
+    """Number of links in all lists, and whether some list of ``size`` neighbours holds nothing else."""
+    found = lists.where(F.col("cosine") >= threshold).agg(F.count(F.lit(1)), F.max(F.col("place") == size)).first()
+    return found[0], bool(found[1])
 
 
-def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5, passes: int = 6, rounds: int = 1,
-                      recall: float = 0.98, most_passes: int = 48, sample: int = 1000, seed: int = 11,
+def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5, passes: int | None = None, rounds: int = 4,
+                      recall: float = 0.98, most_passes: int = 384, sample: int = 1000, seed: int = 11,
                       key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links and groups of vectors whose cosine is at least ``threshold``.
 
@@ -194,20 +225,28 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5,
     with), component_id (the smallest key it reaches) and kept (whether that is
     its own).  Vectors that are null, zero or hold null or non-finite components
     have no links.  Rows that share a key are linked like any others if their
-    vectors are.  ``passes`` is doubled, up to ``most_passes``, until the audit
-    of about ``sample`` vectors finds ``recall`` of their links; if it never
-    does, a RuntimeError says how many were found.
+    vectors are.  Lists are improved for up to ``rounds`` rounds while that
+    brings new links, and lists full of links are given twice the room for the
+    next round.  ``passes`` starts with as many as the table's size asks for and is doubled, up to ``most_passes``, until the audit of
+    about ``sample`` vectors finds ``recall`` of their links; if it never does,
+    a RuntimeError says how many were found.
     """
     every = stored(vectors.select(F.monotonically_increasing_id().alias("id"), F.col(key).alias("key"), F.col(vector).alias("v")), "vectors")
     valid = every.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
                         & F.exists("v", lambda x: x != 0))
     plain = stored(valid.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors-distinct")
     done, lists = 0, None
+    passes = passes or min(most_passes, passes_for(plain.count(), threshold))
     while True:
         new = first_neighbours(plain, range(done, passes), threshold, size, seed)
         lists = stored(best_lists(new if lists is None else new.unionByName(lists.select(*EDGE)), size), "vector-lists")
+        links, full = links_in(lists, threshold, size)
         for _ in range(rounds):
-            lists = stored(descend(lists, plain, threshold, size), "vector-lists")
+            room = 2 * size if full else size
+            lists = stored(descend(lists, plain, threshold, room), "vector-lists")
+            before, (links, full) = links, links_in(lists, threshold, room)
+            if links <= 1.01 * before:
+                break
         roots = component_roots(lists.where("joins").select("a", "b"))
         grouped = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
         counts = count_links(grouped.join(plain, F.col("node") == F.col("id")).select("root", "id", "v", "copies"), threshold)
@@ -220,8 +259,7 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.9, size: int = 5,
         done, passes = passes, min(2 * passes, most_passes)
     groups = (plain.join(roots.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
               .select("v", F.coalesce("root", "id").alias("root"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")))
-    named = every.join(groups, "v", "left").select("key", F.coalesce("root", "id").alias("root"), "n")
-    smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
-    return (named.join(smallest, "root")
+    named = stored(every.join(groups, "v", "left").select("key", F.coalesce("root", "id").alias("root"), "n"), "vector-groups")
+    return (named_by_smallest(named)
             .select(F.col("key").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), "component_id",
                     (F.col("key") == F.col("component_id")).alias("kept")))
