@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from urlsentry.llm.common import distinct_items, ragged, running_offset, stored, text_steps
 
 WORDS_A_CALL = 2000
+#: Words whose ids a task remembers.
+MOST_WORDS = 500_000
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +75,32 @@ def encode_words(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint32), *ids])[ragged(starts, sizes)], sizes
 
 
-def encode_texts(path: str, texts: pa.Array) -> Iterator[np.ndarray]:
+class WordIds:
+    """Ids of the words met so far, so that the steps of a task encode a word once."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), np.zeros(0, np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start in ``ids``, and how many they are."""
+        if len(self.words) > MOST_WORDS:
+            self.forget()
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        if len(new):
+            ids, sizes = encode_words(self.path, new)
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+            self.words = pa.concat_arrays([self.words, new])
+        at = pc.index_in(words, value_set=self.words).to_numpy()
+        return self.starts[at], self.sizes[at]
+
+
+def encode_texts(known: WordIds, texts: pa.Array) -> Iterator[np.ndarray]:
     """Ids of each text.
 
     The tokenizer lower-cases, drops white space and never joins what it
@@ -86,13 +113,13 @@ def encode_texts(path: str, texts: pa.Array) -> Iterator[np.ndarray]:
     # some letters, as a dotted capital I, end in a mark once they are normalised, and marks stay with what follows
     parted = pc.and_not(pc.match_substring_regex(pc.utf8_normalize(words, "NFC"), r"\pL[.,]+$"), pc.match_substring_regex(words, r"\x{130}[.,]+$"))
     cores = pc.if_else(parted, pc.ascii_rtrim(words, ".,"), words)
-    tails = [w[len(c):] for w, c in zip(words.to_pylist(), cores.to_pylist())]
-    units = pa.concat_arrays([cores, pa.array(tails, words.type)]).dictionary_encode()
-    ids, sizes = encode_words(path, units.dictionary)
-    starts = np.cumsum(sizes) - sizes
+    tails = [w[len(c):] for w, c in zip(words.filter(parted).to_pylist(), cores.filter(parted).to_pylist())]
+    tails = pc.replace_with_mask(pa.array([""] * len(words), words.type), parted, pa.array(tails, words.type))
+    units = pa.concat_arrays([cores, tails]).dictionary_encode()
+    starts, sizes = known.of(units.dictionary)
     both = units.indices.to_numpy().reshape(2, -1).T[codes].ravel()
     for a, b in zip(2 * bounds[:-1], 2 * bounds[1:]):
-        yield ids[ragged(starts[both[a:b]], sizes[both[a:b]])]
+        yield known.ids[ragged(starts[both[a:b]], sizes[both[a:b]])]
 
 
 def combinations(window: int) -> np.ndarray:
@@ -152,9 +179,10 @@ def places(ways: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, in
 def token_table(docs: DataFrame, path: str, window: int, end_id: int, key: str, text: str) -> DataFrame:
     """Per row: token count, checksums of its whole windows and of what remains, and the ids of the latter."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordIds(path)
         for step in text_steps(batches):
             sizes, sums, rests = [], [], []
-            for ids in encode_texts(path, step["text"]):
+            for ids in encode_texts(known, step["text"]):
                 own = np.append(ids, np.uint32(end_id)).astype("<u4")
                 cut = len(own) - len(own) % window
                 sizes.append(len(own))
