@@ -19,8 +19,8 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(df: DataFrame, prediction_columns: list[str], label: str = "label") -> DataFrame:
-    """model, tp, fp, fn, tn for every 0/1 prediction column, in one pass."""
+def confusion_counts(df: DataFrame, prediction_columns: list[str], label: str = "label", by: tuple[str, ...] = ()) -> DataFrame:
+    """model, tp, fp, fn, tn for every 0/1 prediction column, in one pass, for each value of the columns ``by``."""
     y = F.col(label)
     cells = []
     for c in prediction_columns:
@@ -29,7 +29,7 @@ def confusion_counts(df: DataFrame, prediction_columns: list[str], label: str =
             F.lit(c).alias("model"),
             F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
             F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 0) & (p == 0)).alias("tn")))
-    return df.agg(F.array(*cells).alias("c")).select(F.inline("c"))
+    return df.groupBy(*by).agg(F.array(*cells).alias("c")).select(*by, F.inline("c"))
 
 
 def confusion_matrix(df: DataFrame, prediction_columns: list[str], label: str = "label") -> DataFrame:

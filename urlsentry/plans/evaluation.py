@@ -94,6 +94,21 @@ def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_predictions(spark, base_dir), ALL_MODELS)
 
 
+def counts_sql(models: list[str], table: str, by: str) -> str:
+    """Outcomes of each model's predictions in ``table``, for each value of ``by``."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS model, {by}, {_outcomes(c)} FROM {table} GROUP BY {by}" for c in models)
+
+
+def metrics_sql() -> str:
+    return _METRICS_SELECT
+
+
+def _outcomes(c: str) -> str:
+    return ", ".join(f"count(*) FILTER (WHERE label = {y} AND {c} = {p}) AS {name}"
+                     for name, y, p in [("tp", 1, 1), ("fp", 0, 1), ("fn", 1, 0), ("tn", 0, 0)])
+
+
 def _counts_cte(models: list[str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{c}' AS model, count(*) FILTER (WHERE label = 1 AND {c} = 1) AS tp, "
