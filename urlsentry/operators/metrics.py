@@ -92,7 +92,7 @@ def classification_report(df: DataFrame, prediction_columns: list[str], label: s
     return counts.select("model", F.inline(rows))
 
 
-def _score_counts(df: DataFrame, score_columns: list[str], label: str) -> DataFrame:
+def score_counts(df: DataFrame, score_columns: list[str], label: str) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("model"), F.col(c).cast("double").alias("score"))
                       for c in score_columns])
     long = df.select(label, F.inline(cells))
@@ -102,7 +102,7 @@ def _score_counts(df: DataFrame, score_columns: list[str], label: str) -> DataFr
 
 def roc_curve(df: DataFrame, score_columns: list[str], label: str = "label") -> DataFrame:
     """fpr and tpr of ``score >= threshold`` at every distinct score, plus the origin."""
-    counts = totals_before(_score_counts(df, score_columns, label), "model", "score", ["pos", "neg"])
+    counts = totals_before(score_counts(df, score_columns, label), "model", "score", ["pos", "neg"])
     totals = counts.groupBy("model").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
     curve = counts.join(F.broadcast(totals), "model").select(
         "model", F.col("score").alias("threshold"),
@@ -116,7 +116,7 @@ def roc_curve(df: DataFrame, score_columns: list[str], label: str = "label") ->
 
 def roc_auc(df: DataFrame, score_columns: list[str], label: str = "label") -> DataFrame:
     """Probability that a random positive outranks a random negative, ties half."""
-    counts = totals_before(_score_counts(df, score_columns, label), "model", "score", ["neg"])
+    counts = totals_before(score_counts(df, score_columns, label), "model", "score", ["neg"])
     return counts.groupBy("model").agg(
         F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("neg"))),
                      F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))

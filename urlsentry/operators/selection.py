@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _long(df: DataFrame, features: list[str], label: str) -> DataFrame:
+def long_cells(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
+    """A row with class ``y`` and value ``x`` for each page and feature."""
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"),
                                F.col(f).cast("double").alias("x")) for i, f in enumerate(features)])
     return df.select(F.col(label).cast("int").alias("y"), F.inline(cells))
@@ -22,7 +23,7 @@ def chi2_scores(df: DataFrame, features: list[str], label: str = "label") -> Dat
     n = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n1")).first()
     n_all, n1 = n["n"], n["n1"]
     n0 = n_all - n1
-    per = _long(df, features, label).groupBy("feature", "position").agg(
+    per = long_cells(df, features, label).groupBy("feature", "position").agg(
         F.sum("x").alias("s"), F.sum(F.when(F.col("y") == 1, F.col("x")).otherwise(0.0)).alias("o1"))
     s, o1 = F.col("s"), F.col("o1")
     o0 = s - o1
@@ -33,7 +34,7 @@ def chi2_scores(df: DataFrame, features: list[str], label: str = "label") -> Dat
 
 def anova_scores(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """One-way ANOVA F over the two classes; null when SS_within is 0."""
-    per = _long(df, features, label).groupBy("feature", "position").agg(
+    per = long_cells(df, features, label).groupBy("feature", "position").agg(
         *[F.count_if(F.col("y") == c).alias(f"n{c}") for c in (0, 1)],
         *[F.avg(F.when(F.col("y") == c, F.col("x"))).alias(f"m{c}") for c in (0, 1)],
         *[F.var_pop(F.when(F.col("y") == c, F.col("x"))).alias(f"v{c}") for c in (0, 1)],
@@ -49,7 +50,7 @@ def anova_scores(df: DataFrame, features: list[str], label: str = "label") -> Da
 def mutual_info_scores(df: DataFrame, features: list[str], binary: set[str],
                        label: str = "label", bins: int = 10) -> DataFrame:
     """Plug-in mutual information (nats) between label and binned feature."""
-    long = _long(df, features, label)
+    long = long_cells(df, features, label)
     b = F.when(F.col("feature").isin(list(binary)), F.col("x")).otherwise(
         F.least(F.floor(F.col("x") * bins), F.lit(bins - 1)).cast("double"))
     joint = long.select("feature", "position", "y", b.alias("bin")).groupBy(

@@ -1,11 +1,10 @@
 """Public-suffix lookup as a join against a rule table.
 
 Rules follow the public-suffix list format: ``com``, ``co.uk``, wildcards such
-as ``*.ck`` and exceptions such as ``!www.ck``.  For each host every candidate
+as ``*.ck`` and exceptions such as ``!www.ck``.  For each distinct host every candidate
 suffix (its last i labels, the wildcard form and the exception form) is
-generated with higher-order functions, matched against the broadcast rules,
-and reduced per page.  Pages stay partitioned by their key throughout, so a
-hot host never concentrates in one task.
+generated with higher-order functions, matched against the broadcast rules and
+reduced to the prevailing one.
 """
 
 from __future__ import annotations
@@ -39,30 +38,34 @@ def suffix_candidates(host: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(1), n), per_label_count))
 
 
-def with_public_suffix(pages: DataFrame, rules: DataFrame, key: str = "row_id",
-                       url_col: str = "url") -> DataFrame:
-    """Add ``host`` and ``suffix`` to one-row-per-key ``pages``.
+def host_suffixes(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct non-empty ``host`` that has a public suffix, with its ``suffix``.
 
-    ``suffix`` is the matched host labels in lower case; an exception rule
-    prevails and yields its labels without the first, otherwise the rule with
-    the most labels wins.  Null when the host is empty, nothing matches, or no
-    label precedes the suffix.
+    An exception rule prevails and yields its labels without the first;
+    otherwise the rule with the most labels wins.  A host that matches no rule
+    or has no label before the suffix is left out.
     """
-    with_host = pages.withColumn("host", host_of(url_part(url_col, "authority")))
-    cands = with_host.select(key, F.inline(suffix_candidates(F.col("host"))))
+    names = hosts.select("host").where("host <> ''").distinct()
     rule_keys = checked_broadcast(rules.select(F.col("rule").alias("key")).distinct())
-    matched = cands.join(rule_keys, "key", "inner")
-    best = matched.groupBy(key).agg(
-        F.max(F.when(F.col("kind") == _EXCEPT, F.col("i"))).alias("_exc_i"),
-        F.max(F.when(F.col("kind") != _EXCEPT, F.col("i"))).alias("_rule_i"),
-    )
+    best = names.select("host", F.inline(suffix_candidates(F.col("host")))).join(rule_keys, "key").groupBy("host").agg(
+        F.max(F.when(F.col("kind") == _EXCEPT, F.col("i"))).alias("exception"),
+        F.max(F.when(F.col("kind") != _EXCEPT, F.col("i"))).alias("rule"))
     n = F.size(F.split(F.col("host"), r"\.", -1))
-    suffix = (
-        F.when(F.col("host") == "", F.lit(None))
-        .when(F.col("_exc_i").isNotNull(), _last_labels(F.col("host"), F.col("_exc_i") - 1))
-        .when(F.col("_rule_i").isNotNull() & (F.col("_rule_i") < n),
-              _last_labels(F.col("host"), F.col("_rule_i")))
-        .otherwise(F.lit(None))
-    )
-    return (with_host.join(best, key, "left")
-            .withColumn("suffix", suffix).drop("_exc_i", "_rule_i"))
+    labels = F.coalesce(F.col("exception") - 1, F.when(F.col("rule") < n, F.col("rule")))
+    return best.where(labels.isNotNull()).select("host", _last_labels(F.col("host"), labels).alias("suffix"))
+
+
+def registered_domains(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``host`` that has one, with its registered ``domain``: the public suffix and one label before it."""
+    labels = F.size(F.split("suffix", r"\.")) + 1
+    return host_suffixes(hosts, rules).select("host", _last_labels(F.col("host"), labels).alias("domain"))
+
+
+def with_public_suffix(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add ``host`` and ``suffix``, the matched host labels in lower case or null.
+
+    Rules are matched once for each distinct host.  A host with very many
+    pages meets a single row, so adaptive execution can split its pages.
+    """
+    with_host = pages.withColumn("host", host_of(url_part(url_col, "authority")))
+    return with_host.join(host_suffixes(with_host, rules), "host", "left").select(*with_host.columns, "suffix")

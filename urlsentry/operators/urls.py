@@ -13,13 +13,12 @@ def with_url_parts(df: DataFrame, url_col: str = "url") -> DataFrame:
     return df.withColumns({n: url_part(url_col, n) for n in URL_PART_NAMES})
 
 
-def with_url_words(pages: DataFrame, rules: DataFrame, key: str = "row_id",
-                   url_col: str = "url") -> DataFrame:
+def with_url_words(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
     """Add the URL parts, ``host``, ``suffix``, ``url_text`` and ``token``.
 
     ``token`` is the first word of ``url_text``: the domain token that the
     look-alike search compares with company stems.
     """
-    df = with_url_parts(with_public_suffix(pages, rules, key, url_col), url_col)
+    df = with_url_parts(with_public_suffix(pages, rules, url_col), url_col)
     df = df.withColumn("url_text", url_text(*URL_PART_NAMES, "suffix"))
     return df.withColumn("token", first_token("url_text"))

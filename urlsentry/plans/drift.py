@@ -11,7 +11,7 @@ from urlsentry.operators.joins import checked_broadcast
 from urlsentry.operators.metrics import confusion_counts, metric_columns
 from urlsentry.operators.ordering import totals_before
 from urlsentry.operators.pages import distinct_pages
-from urlsentry.operators.suffix import with_public_suffix
+from urlsentry.operators.suffix import registered_domains
 from urlsentry.plans.evaluation import counts_sql, metrics_sql
 from urlsentry.plans.pages import suffix_sql
 from urlsentry.sources.tables import read_pages, read_table
@@ -69,24 +69,16 @@ SELECT attribute, CASE WHEN any_value(kind) = 1 THEN sum(abs(own)) / 2 ELSE max(
 """
 
 
-def _hosts_and_domains(spark: SparkSession, base_dir: str, pages: DataFrame) -> DataFrame:
-    """Each host of ``pages`` (column ``host``) once, with its registered domain: the public suffix and one label before it."""
-    hosts = pages.select("host").where("host <> ''").distinct()
-    known = with_public_suffix(hosts.select(F.col("host").alias("name"), F.concat(F.lit("http://"), "host").alias("url")),
-                               read_table(spark, base_dir, "suffix_rules"), key="name").where("suffix is not null")
-    labels = F.size(F.split("suffix", r"\.")) + 1
-    return known.select(F.col("name").alias("host"), F.call_function("substring_index", F.col("name"), F.lit("."), -labels).alias("domain"))
-
-
 def unseen_domain_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of each model on test pages of domains that training pages have, and on pages of all others.
 
     Domains are looked up once for each host, so a host with many pages is one row.
     """
     host = host_of(url_part("url", "authority")).alias("host")
-    trained = _hosts_and_domains(spark, base_dir, read_pages(spark, base_dir, "train").select(host)).select("domain").distinct()
+    rules = read_table(spark, base_dir, "suffix_rules")
+    trained = registered_domains(read_pages(spark, base_dir, "train").select(host), rules).select("domain").distinct()
     pages = distinct_pages(read_pages(spark, base_dir, "test"), ["url"]).select("row_id", host)
-    seen = _hosts_and_domains(spark, base_dir, pages).join(trained, "domain", "left_semi").select("host", F.lit(True).alias("seen"))
+    seen = registered_domains(pages, rules).join(trained, "domain", "left_semi").select("host", F.lit(True).alias("seen"))
     scored = (read_table(spark, base_dir, "model_predictions").join(pages, "row_id").join(checked_broadcast(seen), "host", "left")
               .withColumn("seen", F.coalesce("seen", F.lit(False))))
     counts = confusion_counts(scored, ALL_MODELS, by=("seen",))

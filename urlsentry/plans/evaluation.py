@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from urlsentry.operators import metrics
+from urlsentry.operators import calibration, metrics
 from urlsentry.operators.ensemble import (ALL_MODELS, DEFAULT_SEED, FULL_MODELS, REDUCED_MODELS,
-                                          majority_vote, vote_column)
+                                          majority_vote, subset_votes, vote_column)
 from urlsentry.operators.pages import distinct_pages
 from urlsentry.session import new_work_dir
 from urlsentry.sources.tables import SCORE_COLUMNS, read_pages, read_table
@@ -226,6 +226,31 @@ def model_comparison(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEE
     return compare_models(_predictions(spark, base_dir), seed)
 
 
+def ensemble_subsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of the majority vote of every combination of the eight models, to find the smallest good ensemble."""
+    return subset_votes(_predictions(spark, base_dir), ALL_MODELS)
+
+
+_SUBSET_MEMBERS = ", ".join(f"CASE WHEN s & {1 << i} > 0 THEN '{m}' END" for i, m in enumerate(ALL_MODELS))
+_SUBSET_VOTES = " + ".join(f"CASE WHEN s & {1 << i} > 0 THEN {m} ELSE 0 END" for i, m in enumerate(ALL_MODELS))
+ENSEMBLE_SUBSETS_SQL = f"""
+WITH v AS (
+    SELECT s, label, (sign(2 * ({_SUBSET_VOTES}) - bit_count(s)) + 1) / 2.0 AS vote FROM model_predictions, range(1, {1 << len(ALL_MODELS)}) t(s)
+), c AS (
+    SELECT s, sum(vote * label) AS tp, sum(vote * (1 - label)) AS fp, sum((1 - vote) * label) AS fn, sum((1 - vote) * (1 - label)) AS tn
+    FROM v GROUP BY s
+)
+SELECT concat_ws('+', {_SUBSET_MEMBERS}) AS models, CAST(bit_count(s) AS INTEGER) AS size, {metrics_sql()},
+  (CAST(tp AS DOUBLE) / nullif(tp + fn, 0) + CAST(tn AS DOUBLE) / nullif(tn + fp, 0)) / 2 AS auc
+FROM c
+"""
+
+
+def calibrated_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a page is bad for each score of the two scored models."""
+    return calibration.calibrated_scores(_predictions(spark, base_dir), SCORE_COLUMNS)
+
+
 def _votes_cte() -> str:
     cols = ", ".join(f"v_{n}.vote AS {n}" for n in VOTES)
     joins = " ".join(f"JOIN ({_vote_sql(c)}) v_{n} USING (row_id)" for n, c in VOTES.items())

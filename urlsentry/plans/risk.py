@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.functions.urls import host_of, url_part
-from urlsentry.operators.suffix import with_public_suffix
+from urlsentry.operators.suffix import registered_domains
 from urlsentry.plans.lookalike import lookalike_domains
 from urlsentry.sources.tables import read_pages, read_table
 
@@ -23,11 +23,8 @@ def host_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         pages = table if pages is None else pages.unionByName(table)
     hosts = (pages.select(host_of(url_part("url", "authority")).alias("name"), "label").where("name <> ''")
              .groupBy("name").agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("label") == "bad").alias("bad_pages")))
-    known = with_public_suffix(hosts.withColumn("url", F.concat(F.lit("http://"), "name")),
-                               read_table(spark, base_dir, "suffix_rules"), key="name")
-    labels = F.size(F.split("suffix", r"\.")) + 1
-    domains = (known.where("suffix is not null")
-               .select(F.call_function("substring_index", F.col("name"), F.lit("."), -labels).alias("name"), "pages", "bad_pages")
+    known = registered_domains(hosts.select(F.col("name").alias("host")), read_table(spark, base_dir, "suffix_rules"))
+    domains = (hosts.join(known, hosts["name"] == known["host"]).select(F.col("domain").alias("name"), "pages", "bad_pages")
                .groupBy("name").agg(F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages")))
     both = hosts.select(F.lit("host").alias("level"), "*").unionByName(domains.select(F.lit("domain").alias("level"), "*"))
     return both.withColumn("bad_share", F.col("bad_pages") / F.col("pages"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from urlsentry.functions.codes import gov_flag
 from urlsentry.operators import selection
+from urlsentry.operators.neighbor_info import neighbour_info
 from urlsentry.plans.features import _VALID_CTE, scaled_valid_pages
 
 RANKED_FEATURES = ["who_is", "https", "is_gov_tld", "url_len_scaled", "js_len_scaled", "js_obf_len_scaled"]
@@ -39,6 +40,17 @@ def mutual_info_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                                         BINARY_FEATURES).select("feature", "score")
 
 
+def mutual_info_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mutual information (nats) between each feature and the label, estimated from nearest neighbours instead of bins.
+
+    Lengths are used as they are, so the result doesn't hang on where bins end.
+    Never negative; 0 for a feature that tells nothing or has no pages.
+    """
+    found = neighbour_info(selection.long_cells(ranking_table(spark, base_dir), RANKED_FEATURES).select("feature", "y", "x"))
+    features = spark.createDataFrame([(f,) for f in RANKED_FEATURES], "feature string")
+    return features.join(found, "feature", "left").select("feature", F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
 SCORERS = {"chi2": selection.chi2_scores, "anova": selection.anova_scores}
 
 
