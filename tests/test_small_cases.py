@@ -126,3 +126,13 @@ def test_awkward_csv_round_trip(spark):
     write_csv(df, f"file://{out}")
     back = read_csv(spark, f"file://{out}")
     assert sorted(r["content"] for r in back.collect()) == sorted(r["content"] for r in rows)
+
+
+def test_samples_are_the_smallest_draws_however_little_is_ranked(spark):
+    import hashlib
+    from urlsentry.operators.sampling import exact_sample
+    draw = lambda i: (int(hashlib.md5(f"5:{i}".encode()).hexdigest()[:8], 16), i)
+    rows = spark.range(20_000).withColumnRenamed("id", "row_id")
+    for n, ranked in ((0, 0), (7_001, 0), (7_001, 2), (19_999, 100_000)):
+        got = {r[0] for r in exact_sample(rows, n, seed=5, ranked_rows=ranked).collect()}
+        assert got == set(sorted(range(20_000), key=draw)[:n])

@@ -3,8 +3,9 @@
 A row's draw order is its seeded hash ``(h(seed, key), key)``.  Keeping the n
 smallest draws is a uniform sample without replacement of exactly n rows.
 To avoid sorting a whole class in one task, rows are counted per hash bucket
-(the top bits of the hash); whole buckets below the cut are kept as they are
-and only the single boundary bucket is ranked.
+(the top bits of the hash); whole buckets below the cut are kept as they are.
+The bucket that holds the cut is counted again by its next bits until it is
+small, and only what is left of it is ranked.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from urlsentry.functions.hashing import seeded_hash
 from urlsentry.operators.ordering import rank_within
 
 BUCKET_BITS = 12
+RANKED_ROWS = 100_000
 
 
 def _with_draw(df: DataFrame, seed, key: str) -> DataFrame:
@@ -34,20 +36,31 @@ def _cut(bucket_counts: dict[int, int], n: int) -> tuple[int, int]:
     return (max(bucket_counts) + 1 if bucket_counts else 0), 0
 
 
-def _take(drawn: DataFrame, counts: dict[int, int], n: int, key: str) -> DataFrame:
-    if sum(counts.values()) <= n:
-        return drawn
-    b, r = _cut(counts, n)
-    whole = drawn.where(F.col("_b") < b)
-    edge = drawn.where(F.col("_b") == b).orderBy("_h", key).limit(r)
-    return whole.unionByName(edge)
+def _bucket_counts(drawn: DataFrame) -> dict[int, int]:
+    return {r["_b"]: r["count"] for r in drawn.groupBy("_b").count().collect()}
 
 
-def exact_sample(df: DataFrame, n: int, seed=42, key: str = "row_id") -> DataFrame:
+def _take(drawn: DataFrame, counts: dict[int, int], n: int, key: str, ranked_rows: int = RANKED_ROWS) -> DataFrame:
+    """The ``n`` smallest draws; at most ``ranked_rows`` rows, or those of one hash value, are ranked."""
+    if sum(counts.values()) <= n:
+        return drawn
+    h, low, shift = F.col("_h"), 0, 32
+    bits = BUCKET_BITS
+    while True:
+        b, n = _cut(counts, n)
+        shift -= bits
+        low += b << shift
+        edge = drawn.where((h >= low) & (h < low + (1 << shift)))
+        if counts[b] <= ranked_rows or shift == 0:
+            return drawn.where(h < low).unionByName(edge.orderBy("_h", key).limit(n))
+        bits = min(BUCKET_BITS, shift)
+        counts = _bucket_counts(edge.withColumn("_b", F.shiftright(h - low, shift - bits)))
+
+
+def exact_sample(df: DataFrame, n: int, seed=42, key: str = "row_id", ranked_rows: int = RANKED_ROWS) -> DataFrame:
     """Exactly ``n`` rows (all if fewer), uniform without replacement."""
     drawn = _with_draw(df, seed, key)
-    counts = {r["_b"]: r["count"] for r in drawn.groupBy("_b").count().collect()}
-    return _take(drawn, counts, n, key).drop("_h", "_b")
+    return _take(drawn, _bucket_counts(drawn), n, key, ranked_rows).drop("_h", "_b")
 
 
 def balance_classes(df: DataFrame, seed=42, key: str = "row_id", label: str = "label",
