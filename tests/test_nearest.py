@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from urlsentry.operators import edit_search
 from urlsentry.operators.knn import KNNModel
-from urlsentry.operators.lookalike import nearest_stems
+from urlsentry.operators.lookalike import nearest_stems, within_threshold
 
 
 def made_up_strings(seed, n, letters, most):
@@ -58,3 +58,20 @@ def test_neighbours_without_training_rows_or_with_equal_ones(spark):
     same = {r["row_id"]: r["neighbour_labels"] for r in KNNModel(rows, ["a", "b"], 4, cell_rows=10).neighbour_labels(rows).collect()}
     assert same == {i: [1, 1, 1, 0] for i in range(50)}
     assert KNNModel(rows, ["a", "b"], 4).transform(rows.limit(0)).collect() == []
+
+
+def test_signatures_are_never_broadcast(spark, tmp_path, capsys):
+    """A small table has many signatures, so its size on disk says nothing about theirs."""
+    spark.createDataFrame([(t,) for t in set(made_up_strings(5, 50, "abcdef", 12))], "token string").write.parquet(f"{tmp_path}/tokens")
+    spark.createDataFrame([(s, i) for i, s in enumerate(set(made_up_strings(6, 50, "abcdef", 12)))], "stem string, src_pos long").write.parquet(f"{tmp_path}/stems")
+    within_threshold(spark.read.parquet(f"{tmp_path}/tokens"), spark.read.parquet(f"{tmp_path}/stems")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [_sig" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
+def test_strings_around_the_longest_with_signatures(spark):
+    tokens = spark.createDataFrame([("a" * n + "b",) for n in range(3, 12)], "token string")
+    cands = spark.createDataFrame([("a" * n, n) for n in range(1, 13, 3)], "stem string, src_pos long")
+    pairs = tokens.crossJoin(cands).withColumn("d", F.levenshtein("token", "stem")).where("d <= 2")
+    want = {r["token"]: tuple(r["best"]) for r in pairs.groupBy("token").agg(F.min(F.struct("d", "src_pos")).alias("best")).collect()}
+    assert {r["token"]: (r["edit_distance"], r["src_pos"]) for r in within_threshold(tokens, cands, long_length=6).collect()} == want

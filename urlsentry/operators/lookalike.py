@@ -6,7 +6,7 @@ position; ties in distance go to the smaller position.
 
 Stage 1 (distance <= ``threshold``): two strings within distance d share a
 string reachable from each by at most d deletions.  Both sides emit their
-deletion signatures (distinct per string), are equi-joined on them and each
+deletion signatures (distinct per string), are equi-joined on their hashes and each
 pair is verified with ``levenshtein``; the nearest verified candidate per
 token is exact whenever one lies within the threshold.  Strings longer than
 ``long_length`` would emit too many signatures; pairs involving them are
@@ -61,14 +61,15 @@ def within_threshold(tokens: DataFrame, cands: DataFrame, threshold: int = 2,
     """Nearest candidate of each token whose nearest distance is <= threshold."""
     t = tokens.select("token").withColumn("_len", F.length("token"))
     c = cands.select("stem", "src_pos").withColumn("_len", F.length("stem"))
-    t_sig = t.where(F.col("_len") <= long_length).select(
-        "token", F.explode(deletion_signatures(F.col("token"), threshold)).alias("_sig"))
-    c_sig = c.where(F.col("_len") <= long_length).select(
-        "stem", "src_pos", F.explode(deletion_signatures(F.col("stem"), threshold)).alias("_sig"))
-    by_sig = t_sig.join(c_sig, "_sig", "inner").select("token", "stem", "src_pos")
-    t_band = t.select("token", "_len", F.explode(F.sequence(
+    signature = lambda s: F.explode(F.transform(deletion_signatures(F.col(s), threshold), lambda x: F.xxhash64(x))).alias("_sig")
+    t_sig = t.where(F.col("_len") <= long_length).select("token", signature("token"))
+    c_sig = c.where(F.col("_len") <= long_length).select("stem", "src_pos", signature("stem"))
+    # a string has far more signatures than its size lets the planner expect: neither side may be broadcast
+    by_sig = t_sig.hint("merge").join(c_sig, "_sig", "inner").select("token", "stem", "src_pos")
+    may_be_long = F.col("_len") > long_length - threshold
+    t_band = t.where(may_be_long).select("token", "_len", F.explode(F.sequence(
         F.col("_len") - threshold, F.col("_len") + threshold)).alias("_clen"))
-    by_len = (t_band.join(c.withColumnRenamed("_len", "_clen"), "_clen", "inner")
+    by_len = (t_band.join(c.where(may_be_long).withColumnRenamed("_len", "_clen"), "_clen", "inner")
               .where((F.col("_len") > long_length) | (F.col("_clen") > long_length))
               .select("token", "stem", "src_pos"))
     pairs = by_sig.unionByName(by_len).withColumn(
