@@ -96,6 +96,7 @@ def nearest_stems(tokens: DataFrame, cands: DataFrame, max_distance: int | None
     near = within_threshold(toks, cands, threshold)
     if max_distance is not None and max_distance <= threshold:
         return near.where(F.col("edit_distance") <= max_distance)
+    near = near.checkpoint()  # what it leaves is counted and searched
     rest = toks.join(near.select("token"), "token", "left_anti")
     out = near.unionByName(beyond_threshold(rest, cands))
     if max_distance is not None:
