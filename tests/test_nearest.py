@@ -75,3 +75,18 @@ def test_strings_around_the_longest_with_signatures(spark):
     pairs = tokens.crossJoin(cands).withColumn("d", F.levenshtein("token", "stem")).where("d <= 2")
     want = {r["token"]: tuple(r["best"]) for r in pairs.groupBy("token").agg(F.min(F.struct("d", "src_pos")).alias("best")).collect()}
     assert {r["token"]: (r["edit_distance"], r["src_pos"]) for r in within_threshold(tokens, cands, long_length=6).collect()} == want
+
+
+def test_only_the_reach_of_a_row_is_kept_between_searches(spark):
+    """With several cells, the first search hands on one distance for each row, within which the true neighbours lie."""
+    rows = spark.createDataFrame(spark.range(900).selectExpr("id AS row_id", "rand(3) AS a", "rand(4) AS b", "CAST(rand(5) < 0.5 AS int) AS label").toPandas())
+    model, found = KNNModel(rows, ["a", "b"], 7, cell_rows=100), {}
+    pairs = rows.alias("q").crossJoin(rows.alias("t")).selectExpr("q.row_id", "struct(pow(q.a - t.a, 2) + pow(q.b - t.b, 2) AS d, t.row_id, t.label) AS near")
+    for r in pairs.groupBy("row_id").agg(F.slice(F.array_sort(F.collect_list("near")), 1, 7).alias("near")).collect():
+        found[r["row_id"]] = r["near"]
+    assert {r["row_id"]: r["neighbour_labels"] for r in model.neighbour_labels(rows).collect()} == {i: [n["label"] for n in near] for i, near in found.items()}
+    assert model._cells.blocks.sum() > 1
+    train = rows.selectExpr("row_id AS key", "label AS tlabel", "array(a, b) AS x")
+    reaches = model._reaches(train, rows.selectExpr("row_id", "label", "array(a, b) AS x", "double('inf') AS reach"), 7, 1)
+    assert reaches.columns == ["row_id", "label", "x", "reach"]
+    assert all(r["reach"] >= found[r["row_id"]][-1]["d"] - 1e-12 for r in reaches.collect())

@@ -7,8 +7,9 @@ result is the same whatever the partitioning.
 
 Training rows are dealt into cells of neighbouring rows, each with a box that
 holds it.  Flags such as 0/1 features part cells first, as nothing spreads rows
-more.  A row searches the nearest cell, and then only cells whose box begins
-within its k-th distance so far.  Rows and cells meet in blocks of bounded
+more.  A row takes its k-th distance within the nearest cell as its reach, and
+then searches the cells whose box begins within that; only training rows within
+reach leave the tasks that find them.  Rows and cells meet in blocks of bounded
 size, so neither table is ever collected, and pairs are never rows.
 """
 
@@ -71,6 +72,15 @@ def nearest(q: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
     return idx_out, dist_out
 
 
+def kth_distances(q: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Squared distance from each query row to its k-th nearest row of ``x``, infinite if there are fewer."""
+    found = np.full(len(q), np.inf)
+    step = max(1, _CELL_BUDGET // max(len(x), 1))
+    for s in range(0, len(q) if len(x) >= k else 0, step):
+        found[s:s + step] = np.partition(_distances(q[s:s + step], x), k - 1, axis=1)[:, k - 1]
+    return found
+
+
 def split(rows: np.ndarray, cells: int) -> tuple | int:
     """Borders of about ``cells`` cells of equally many rows: (feature, limit, borders up to it, borders above), or 0."""
     if cells > 1 and len(rows) > 1:
@@ -156,13 +166,14 @@ class Cells:
                     row, cell = np.nonzero(near)
                     row, cell = np.repeat(row, blocks[cell]), np.repeat(cell, blocks[cell])
                     place = np.arange(len(row)) - np.searchsorted(row * len(numbers) + cell, row * len(numbers) + cell)
-                    rows = batch.select(["row_id", "label", "x"]).take(pa.array(row))
+                    rows = batch.select(["row_id", "label", "x", "reach"]).take(pa.array(row))
                     yield rows.append_column("cell", pa.array(numbers[cell])).append_column("block", pa.array(place))
 
-        return queries.mapInArrow(run, "row_id long, label int, x array<double>, cell long, block long")
+        return queries.mapInArrow(run, "row_id long, label int, x array<double>, reach double, cell long, block long")
 
 
-FOUND = pa.schema([("row_id", pa.int64()), ("label", pa.int32()), ("x", pa.list_(pa.float64())), ("near", pa.list_(pa.struct(
+REACH = pa.schema([("row_id", pa.int64()), ("label", pa.int32()), ("x", pa.list_(pa.float64())), ("reach", pa.float64())])
+FOUND = pa.schema([("row_id", pa.int64()), ("label", pa.int32()), ("near", pa.list_(pa.struct(
     [("d", pa.float64()), ("key", pa.int64()), ("tlabel", pa.int32())])))])
 
 
@@ -183,42 +194,57 @@ class KNNModel:
         k = k or self.k
         train = self.train.select(F.col(self.key).alias("key"), F.col(self.label).alias("tlabel"), self._vector())
         label = F.col(self.label).cast("int") if self.label in queries.columns else F.lit(None).cast("int")
-        queries = queries.select(F.col(self.key).alias("row_id"), label.alias("label"), self._vector())
+        queries = queries.select(F.col(self.key).alias("row_id"), label.alias("label"), self._vector(), F.lit(float("inf")).alias("reach"))
         self._cells = self._cells or Cells(train, len(self.features), self.cell_rows)
         if not len(self._cells.numbers):
             return queries.select("row_id", "label", F.array().cast("array<int>").alias("neighbour_labels"))
         shared_root(queries.sparkSession)
         chunks = -(-queries.count() // QUERY_ROWS)
-        near = self._search(train, self._cells.to_search(queries, k, True), k, chunks).checkpoint()
-        reach = F.when(F.size("near") < k, float("inf")).otherwise(F.element_at("near", -1)["d"])
-        others = self._cells.to_search(near.select("row_id", "label", "x", reach.alias("reach")), k, False)
-        both = near.unionByName(self._search(train, others, k, chunks))
-        return self._merge(both, k).select("row_id", "label", F.transform("near", lambda n: n["tlabel"]).alias("neighbour_labels"))
-
-    @staticmethod
-    def _merge(found: DataFrame, k: int) -> DataFrame:
-        return found.groupBy("row_id").agg(F.first("label").alias("label"), F.first("x").alias("x"), F.slice(
-            F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
-
-    def _search(self, train: DataFrame, asked: DataFrame, k: int, chunks: int) -> DataFrame:
-        """The k nearest rows of each query within the blocks it asks for."""
-        cells, width = self._cells, len(self.features)
-        dealt = cells.deal(train).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(max(1, chunks) - 1))))
+        if self._cells.blocks.sum() > 1:
+            queries = self._reaches(train, queries, k, chunks).checkpoint()
+        asked = self._cells.to_search(queries, k, True).unionByName(self._cells.to_search(queries, k, False))
+        return self._within_reach(train, asked, k, chunks)
+
+    def _meet(self, train: DataFrame, asked: DataFrame, chunks: int, search, schema: str) -> DataFrame:
+        """Rows that ``search`` makes of the queries and the training rows of each block they ask for."""
+        dealt = self._cells.deal(train).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(max(1, chunks) - 1))))
         asked = asked.withColumn("chunk", F.pmod(F.xxhash64("row_id"), F.lit(max(1, chunks))).cast("int"))
+        by = ["cell", "block", "chunk"]
+        return asked.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(search, schema)
+
+    def _reaches(self, train: DataFrame, queries: DataFrame, k: int, chunks: int) -> DataFrame:
+        """Each query with a distance that its k nearest rows don't exceed: the k-th in a block of its nearest cell."""
+        width = len(self.features)
+
+        def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(queries):
+                return REACH.empty_table()
+            reach = kth_distances(matrix(queries["x"], width), matrix(block["x"], width), k) if len(block) else np.full(len(queries), np.inf)
+            return pa.table([*(queries[c] for c in ("row_id", "label", "x")), pa.array(reach)], REACH.names)
+
+        found = self._meet(train, self._cells.to_search(queries, k, True), chunks, search, "row_id long, label int, x array<double>, reach double")
+        return found.groupBy("row_id").agg(F.first("label").alias("label"), F.first("x").alias("x"), F.min("reach").alias("reach"))
+
+    def _within_reach(self, train: DataFrame, asked: DataFrame, k: int, chunks: int) -> DataFrame:
+        """row_id, label and the labels of the k nearest rows within reach, from all blocks that a query asks for."""
+        width = len(self.features)
 
         def search(queries: pa.Table, block: pa.Table) -> pa.Table:
             if not len(queries) or not len(block):
                 return FOUND.empty_table()
             block = block.sort_by("key")
             index, distance = nearest(matrix(queries["x"], width), matrix(block["x"], width), k)
-            keys, labels = (block[c].to_numpy()[index].ravel() for c in ("key", "tlabel"))
-            near = pa.StructArray.from_arrays([pa.array(distance.ravel()), pa.array(keys), pa.array(labels, pa.int32())], ["d", "key", "tlabel"])
-            ends = pa.array(np.arange(len(index) + 1) * index.shape[1], pa.int32())
-            return pa.table([*(queries[c] for c in ("row_id", "label", "x")), pa.ListArray.from_arrays(ends, near)], FOUND.names)
-
-        by = ["cell", "block", "chunk"]
-        return self._merge(asked.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(
-            search, "row_id long, label int, x array<double>, near array<struct<d:double,key:long,tlabel:int>>"), k)
+            within = distance <= queries["reach"].to_numpy()[:, None]
+            some = np.flatnonzero(within.any(1))
+            keys, labels = (block[c].to_numpy()[index[within]] for c in ("key", "tlabel"))
+            near = pa.StructArray.from_arrays([pa.array(distance[within]), pa.array(keys), pa.array(labels, pa.int32())], ["d", "key", "tlabel"])
+            ends = pa.array(np.append(0, np.cumsum(within[some].sum(1))), pa.int32())
+            return pa.table([*(queries[c].take(pa.array(some)) for c in ("row_id", "label")), pa.ListArray.from_arrays(ends, near)], FOUND.names)
+
+        found = self._meet(train, asked, chunks, search, "row_id long, label int, near array<struct<d:double,key:long,tlabel:int>>")
+        nearest_first = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k)
+        return found.groupBy("row_id").agg(F.first("label").alias("label"), nearest_first.alias("near")).select(
+            "row_id", "label", F.transform("near", lambda n: n["tlabel"]).alias("neighbour_labels"))
 
     def transform(self, queries: DataFrame, k: int | None = None) -> DataFrame:
         """row_id, prediction and label: majority of the k nearest, ties to 0."""
