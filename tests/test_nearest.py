@@ -1,7 +1,9 @@
 """Nearest strings and nearest rows against comparing everything with everything."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,17 @@ def test_only_the_reach_of_a_row_is_kept_between_searches(spark):
     reaches = model._reaches(train, rows.selectExpr("row_id", "label", "array(a, b) AS x", "double('inf') AS reach"), 7, 1)
     assert reaches.columns == ["row_id", "label", "x", "reach"]
     assert all(r["reach"] >= found[r["row_id"]][-1]["d"] - 1e-12 for r in reaches.collect())
+
+
+def test_distances_are_filled_in_a_small_table():
+    """However many pairs a block compares, and strings beyond the narrow numbers still get their distance."""
+    a, b = (edit_search.Strings(made_up_strings(seed, 200, "abcdef", 15)) for seed in (7, 8))
+    i, j = (x.ravel() for x in np.indices((200, 200)))
+    tracemalloc.start()
+    edit_search.distances(a, b, i, j)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    a, b = edit_search.Strings(["a" * 17_000]), edit_search.Strings(["ba"])
+    assert edit_search.distances(a, b, np.array([0]), np.array([0]))[0] == 16_999
+    assert edit_search.least_distances(a, b)[0, 0] <= 16_999

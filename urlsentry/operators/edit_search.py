@@ -25,7 +25,8 @@ TOKENS_A_BLOCK = 512
 CANDIDATES_A_BLOCK = 16_384
 #: Characters are counted in this many classes, up to ``REPEATS`` times each; the rest is counted together.
 CLASSES, REPEATS = 64, 4
-CELLS = 1 << 21
+#: Cells of the distance tables filled at a time: few enough to stay in a processor's cache.
+CELLS = 1 << 16
 FAR = np.iinfo(np.int32).max
 NEAREST = pa.schema([("token", pa.string()), ("edit_distance", pa.int32()), ("stem", pa.string()), ("src_pos", pa.int64()), ("compared", pa.int64())])
 
@@ -51,10 +52,16 @@ class Strings:
         return out
 
 
+def narrow(longest: int) -> type:
+    """The smallest type that holds distances of strings up to ``longest``."""
+    return np.int16 if longest < 1 << 14 else np.int64
+
+
 def least_distances(a: Strings, b: Strings) -> np.ndarray:
     """A lower bound of the distance between every string of ``a`` and every one of ``b``."""
     common = a.profile @ b.profile.T + np.minimum(a.more[:, None], b.more[None])
-    return np.maximum(a.lengths[:, None], b.lengths[None]) - common.astype(np.int64)
+    small = narrow(max(a.lengths.max(initial=0), b.lengths.max(initial=0)))
+    return np.maximum(a.lengths.astype(small)[:, None], b.lengths.astype(small)[None]) - common.astype(small)
 
 
 def distances(a: Strings, b: Strings, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -68,7 +75,7 @@ def distances(a: Strings, b: Strings, i: np.ndarray, j: np.ndarray) -> np.ndarra
         some = order[done:done + max(1, int(np.searchsorted(sizes * np.arange(1, len(sizes) + 1), CELLS)))]
         done += len(some)
         x, y = a.padded(i[some]), b.padded(j[some])
-        place = np.arange(len(y) + 1)[:, None]
+        place = np.arange(len(y) + 1, dtype=narrow(len(x) + len(y)))[:, None]
         row = np.repeat(place, len(some), 1)
         found[some] = b.lengths[j[some]]
         for k in range(len(x)):
