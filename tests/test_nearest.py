@@ -4,12 +4,15 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from urlsentry.operators import edit_search
+from urlsentry.operators.features import FEATURE_SETS
 from urlsentry.operators.knn import KNNModel
 from urlsentry.operators.lookalike import nearest_stems, within_threshold
+from urlsentry.operators.models import Ensemble, FittedModel
 
 
 def made_up_strings(seed, n, letters, most):
@@ -106,3 +109,34 @@ def test_distances_are_filled_in_a_small_table():
     a, b = edit_search.Strings(["a" * 17_000]), edit_search.Strings(["ba"])
     assert edit_search.distances(a, b, np.array([0]), np.array([0]))[0] == 16_999
     assert edit_search.least_distances(a, b)[0, 0] <= 16_999
+
+
+def test_training_rows_are_repeated_for_the_queries_of_their_block_only(spark):
+    rows = spark.createDataFrame(spark.range(900).selectExpr("id AS row_id", "rand(3) AS a", "rand(4) AS b", "CAST(id % 2 AS int) AS label").toPandas())
+    model = KNNModel(rows, ["a", "b"], 7, cell_rows=100)
+    model.neighbour_labels(rows)
+    train, queries = rows.selectExpr("row_id AS key", "label AS tlabel", "array(a, b) AS x"), rows.selectExpr("row_id", "label", "array(a, b) AS x", "double('inf') AS reach")
+    met = model._meet(train, model._cells.to_search(queries, 7, True), 100, lambda asked, block: pa.table({"asked": [len(asked)], "block": [len(block)]}), "asked long, block long")
+    asked, block = met.agg(F.sum("asked"), F.sum("block")).first()
+    assert asked == 900 and block <= 2 * 900
+
+
+def test_each_search_of_an_ensemble_runs_once(spark):
+    """A second neighbour search doesn't repeat the predictions made before it."""
+    rows = spark.createDataFrame(spark.range(300).selectExpr("id AS row_id", *(f"rand({i}) AS {c}" for i, c in enumerate(FEATURE_SETS["MANUAL3"])),
+                                                             "CAST(id % 2 AS int) AS label").toPandas())
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counted:
+        def transform(self, df):
+            def run(batches):
+                for batch in batches:
+                    seen.add(batch.num_rows)
+                    yield batch.append_column("prediction", pa.array([1] * batch.num_rows, pa.int32()))
+            return df.select("row_id").mapInArrow(run, "row_id long, prediction int")
+
+    near = KNNModel(rows, FEATURE_SETS["MANUAL3"], 3, cell_rows=50)
+    ensemble = Ensemble({"first": FittedModel("first", "knn", "MANUAL3", {}, Counted()), "second": FittedModel("second", "knn", "MANUAL3", {}, near)})
+    scored = ensemble.predict_all(rows)
+    assert scored.columns == [*rows.columns, "first", "second"]
+    assert len(scored.collect()) == seen.value == 300

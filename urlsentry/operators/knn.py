@@ -38,7 +38,7 @@ MOST_CELLS = 4096
 SAMPLE_ROWS = 50_000
 #: Rows searched at a time.
 QUERY_ROWS = 16_384
-_CELL_BUDGET = 4_000_000  # query rows x training rows per NumPy distance block
+_CELL_BUDGET = 65_536  # query rows x training rows per NumPy distance block: few enough to stay in a processor's cache
 
 
 def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -199,20 +199,27 @@ class KNNModel:
         if not len(self._cells.numbers):
             return queries.select("row_id", "label", F.array().cast("array<int>").alias("neighbour_labels"))
         shared_root(queries.sparkSession)
-        chunks = -(-queries.count() // QUERY_ROWS)
         if self._cells.blocks.sum() > 1:
-            queries = self._reaches(train, queries, k, chunks).checkpoint()
+            queries = self._reaches(train, queries, k, QUERY_ROWS).checkpoint()
         asked = self._cells.to_search(queries, k, True).unionByName(self._cells.to_search(queries, k, False))
-        return self._within_reach(train, asked, k, chunks)
-
-    def _meet(self, train: DataFrame, asked: DataFrame, chunks: int, search, schema: str) -> DataFrame:
-        """Rows that ``search`` makes of the queries and the training rows of each block they ask for."""
-        dealt = self._cells.deal(train).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(max(1, chunks) - 1))))
-        asked = asked.withColumn("chunk", F.pmod(F.xxhash64("row_id"), F.lit(max(1, chunks))).cast("int"))
+        return self._within_reach(train, asked, k, QUERY_ROWS)
+
+    def _meet(self, train: DataFrame, asked: DataFrame, query_rows: int, search, schema: str) -> DataFrame:
+        """Rows that ``search`` makes of the queries and the training rows of each block they ask for.
+
+        A block is repeated only for as many chunks of about ``query_rows`` as its own queries fill.
+        """
+        counts = asked.groupBy("cell", "block").count().toPandas()  # a row per block
+        chunks = asked.sparkSession.createDataFrame(pa.table({
+            "cell": pa.array(counts["cell"], pa.int64()), "block": pa.array(counts["block"], pa.int64()),
+            "chunks": pa.array(-(-counts["count"] // query_rows), pa.int64())}))
+        dealt = self._cells.deal(train).join(F.broadcast(chunks), ["cell", "block"]).withColumn(
+            "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks")
+        asked = asked.join(F.broadcast(chunks), ["cell", "block"]).withColumn("chunk", F.pmod(F.xxhash64("row_id"), "chunks")).drop("chunks")
         by = ["cell", "block", "chunk"]
         return asked.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(search, schema)
 
-    def _reaches(self, train: DataFrame, queries: DataFrame, k: int, chunks: int) -> DataFrame:
+    def _reaches(self, train: DataFrame, queries: DataFrame, k: int, query_rows: int) -> DataFrame:
         """Each query with a distance that its k nearest rows don't exceed: the k-th in a block of its nearest cell."""
         width = len(self.features)
 
@@ -222,10 +229,10 @@ class KNNModel:
             reach = kth_distances(matrix(queries["x"], width), matrix(block["x"], width), k) if len(block) else np.full(len(queries), np.inf)
             return pa.table([*(queries[c] for c in ("row_id", "label", "x")), pa.array(reach)], REACH.names)
 
-        found = self._meet(train, self._cells.to_search(queries, k, True), chunks, search, "row_id long, label int, x array<double>, reach double")
+        found = self._meet(train, self._cells.to_search(queries, k, True), query_rows, search, "row_id long, label int, x array<double>, reach double")
         return found.groupBy("row_id").agg(F.first("label").alias("label"), F.first("x").alias("x"), F.min("reach").alias("reach"))
 
-    def _within_reach(self, train: DataFrame, asked: DataFrame, k: int, chunks: int) -> DataFrame:
+    def _within_reach(self, train: DataFrame, asked: DataFrame, k: int, query_rows: int) -> DataFrame:
         """row_id, label and the labels of the k nearest rows within reach, from all blocks that a query asks for."""
         width = len(self.features)
 
@@ -241,7 +248,7 @@ class KNNModel:
             ends = pa.array(np.append(0, np.cumsum(within[some].sum(1))), pa.int32())
             return pa.table([*(queries[c].take(pa.array(some)) for c in ("row_id", "label")), pa.ListArray.from_arrays(ends, near)], FOUND.names)
 
-        found = self._meet(train, asked, chunks, search, "row_id long, label int, near array<struct<d:double,key:long,tlabel:int>>")
+        found = self._meet(train, asked, query_rows, search, "row_id long, label int, near array<struct<d:double,key:long,tlabel:int>>")
         nearest_first = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k)
         return found.groupBy("row_id").agg(F.first("label").alias("label"), nearest_first.alias("near")).select(
             "row_id", "label", F.transform("near", lambda n: n["tlabel"]).alias("neighbour_labels"))

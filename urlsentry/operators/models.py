@@ -124,11 +124,18 @@ class Ensemble:
                     for name, (kind, fs, params) in specs.items()})
 
     def predict_all(self, df: DataFrame) -> DataFrame:
-        """``df`` plus one 0/1 column per model."""
-        out = df
+        """``df`` plus one 0/1 column per model.
+
+        A neighbour search reads its rows several times, so it gets ``df``
+        itself and not the rows with all predictions made before it.
+        """
+        out, searches = df, [m for m in self.models.values() if m.kind == "knn"]
         for m in self.models.values():
-            out = m.add_prediction(out)
-        return out
+            if m.kind != "knn":
+                out = m.add_prediction(out)
+        for m in searches:
+            out = out.join(m.add_prediction(df).select("row_id", m.name), "row_id", "inner")
+        return out.select(*df.columns, *self.models)
 
     def save(self, path: str, spark: SparkSession) -> str:
         for name, m in self.models.items():
