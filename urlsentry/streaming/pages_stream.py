@@ -23,6 +23,7 @@ from urlsentry.operators.ensemble import ALL_MODELS, vote_column
 from urlsentry.operators.features import PageFeaturizerModel
 from urlsentry.operators.models import Ensemble
 from urlsentry.operators.pages import split_valid
+from urlsentry.session import shared_root
 from urlsentry.sources.tables import PAGES_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,8 @@ def score_batch(batch: DataFrame, featurizer: PageFeaturizerModel, ensemble: Ens
     the quarantine holds invalid pages with their reason.
     """
     valid, quarantine = split_valid(batch)
-    features = featurizer.transform(valid.drop("label"))
+    shared_root(batch.sparkSession)
+    features = featurizer.transform(valid.drop("label")).checkpoint()  # neighbour searches read them several times
     scored = ensemble.predict_all(features).select("row_id", vote_column(ALL_MODELS, seed).alias("vote"))
     decisions = valid.select("row_id", "url").join(scored, "row_id", "inner")
     return decisions, quarantine
