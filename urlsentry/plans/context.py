@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsentry.operators.features import FEATURE_TABLE_COLUMNS, PageFeaturizer, PageFeaturizerModel
+from urlsentry.operators.joins import checked_broadcast
 from urlsentry.operators.pages import split_valid
 from urlsentry.operators.sampling import balance_classes
-from urlsentry.session import new_work_dir
+from urlsentry.session import new_work_dir, shared_root
 from urlsentry.sources.csv import write_csv
 from urlsentry.sources.tables import read_pages, read_table
 
@@ -33,14 +34,23 @@ class FeatureContext:
     test: DataFrame       # valid distinct test pages, featurised with the training fit
 
 
-def balanced_training_pages(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    valid, _ = split_valid(read_pages(spark, base_dir, "train"))
-    return balance_classes(valid, seed=seed)
+def balanced_training_pages(spark: SparkSession, base_dir: str, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As many good as bad valid training pages, written once since every fit reads them.
+
+    Pages are chosen by key and label, so that texts are read and shuffled for the chosen ones only.
+    """
+    pages = read_pages(spark, base_dir, "train")
+    keys = split_valid(pages)[0].select("row_id", "label")
+    shared_root(spark)
+    chosen = balance_classes(keys.checkpoint(), seed=seed).select("row_id")
+    chosen = checked_broadcast(chosen, 1_000_000)  # numbers only
+    split_valid(pages.join(chosen, "row_id", "left_semi"))[0].write.parquet(f"{out_dir}/balanced_pages")
+    return spark.read.parquet(f"{out_dir}/balanced_pages")
 
 
 def build_context(spark: SparkSession, base_dir: str, out_dir: str, seed: int = DEFAULT_SEED) -> FeatureContext:
     """Fit on balanced training pages, featurise train and test, write all of it."""
-    balanced = balanced_training_pages(spark, base_dir, seed)
+    balanced = balanced_training_pages(spark, base_dir, out_dir, seed)
     featurizer = PageFeaturizer().fit(balanced, read_table(spark, base_dir, "text_labels"),
                                       read_table(spark, base_dir, "suffix_rules"))
     featurizer.save(f"{out_dir}/state")
