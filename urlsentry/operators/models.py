@@ -134,7 +134,8 @@ class Ensemble:
             if m.kind != "knn":
                 out = m.add_prediction(out)
         for m in searches:
-            out = out.join(m.add_prediction(df).select("row_id", m.name), "row_id", "inner")
+            found = m.model.transform(df).select("row_id", F.col("prediction").alias(m.name))
+            out = out.join(found.hint("merge"), "row_id", "inner")  # a row for each page: too many to broadcast
         return out.select(*df.columns, *self.models)
 
     def save(self, path: str, spark: SparkSession) -> str:

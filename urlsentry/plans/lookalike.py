@@ -14,7 +14,7 @@ from urlsentry.operators.pages import distinct_pages
 from urlsentry.operators.urls import with_url_words
 from urlsentry.plans.context import feature_context
 from urlsentry.plans.pages import company_stems_of
-from urlsentry.session import new_work_dir
+from urlsentry.session import new_work_dir, shared_root
 from urlsentry.sources.tables import read_pages, read_table
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,9 @@ def lookalike_report(spark: SparkSession, base_dir: str, max_distance: int = 2,
     specs = {name: TUNED_MODELS[name] for name in REDUCED_MODELS}
     scored = Ensemble.fit(ctx.train, specs).predict_all(ctx.test)
     flagged = scored.where(vote_column(REDUCED_MODELS, seed) == 1).select("row_id")
-    pages = distinct_pages(read_pages(spark, base_dir, "test"), ["url"]).join(flagged, "row_id", "left_semi")
+    pages = distinct_pages(read_pages(spark, base_dir, "test"), ["url"]).join(flagged.hint("merge"), "row_id", "left_semi")
+    shared_root(spark)
+    pages = pages.checkpoint()  # read several times below, and each time would score all pages again
     words = with_url_words(pages, read_table(spark, base_dir, "suffix_rules"))
     report = lookalike_pages(words.select("row_id", "token"), _candidates(spark, base_dir), max_distance)
     urls = pages.select("row_id", "url")
