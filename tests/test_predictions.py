@@ -1,9 +1,12 @@
-"""Joining predictions to pages, on made-up rows."""
+"""Joining predictions to pages and searching for a smoothing, on made-up rows."""
 
 from pyspark.sql import functions as F
 
 from urlsentry.operators.features import FEATURE_COLUMNS
 from urlsentry.operators.models import Ensemble
+from urlsentry.operators.sampling import consecutive_folds
+from urlsentry.plans import tuning
+from urlsentry.plans.context import FeatureContext
 
 
 def test_neighbour_votes_join_each_page_once_without_broadcast(spark):
@@ -18,3 +21,18 @@ def test_neighbour_votes_join_each_page_once_without_broadcast(spark):
     rows = scored.collect()
     assert len(rows) == 45
     assert all(r["one"] == r["label"] for r in rows)
+
+
+def test_smoothing_search_deals_folds_once(spark, monkeypatch):
+    pages = spark.range(60).select(F.col("id").alias("row_id"), (F.col("id") % 2).cast("int").alias("label"),
+                                   *[(F.col("id") % (3 + i)).cast("double").alias(c) for i, c in enumerate(FEATURE_COLUMNS)])
+    dealt = []
+
+    def folds(*args):
+        dealt.append(consecutive_folds(*args))
+        return dealt[-1]
+
+    monkeypatch.setattr(tuning, "consecutive_folds", folds)
+    found = tuning.best_nb_smoothing(FeatureContext("", None, pages, pages), ["FULL8", "MANUAL3"])
+    assert len(dealt) == 1
+    assert found == {fs: tuning.nb_search(dealt[0], fs)[1] for fs in ("FULL8", "MANUAL3")}

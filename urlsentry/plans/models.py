@@ -110,8 +110,9 @@ def train_vote_evaluate(spark: SparkSession, base_dir: str, seed: int = 42) -> D
     best_k = best_k_per_set(ctx)
     specs["knn_full"] = ("knn", "FULL8", {"k": best_k["FULL8"]})
     specs["knn_reduced"] = ("knn", "KBEST5", {"k": best_k["KBEST5"]})
+    smoothing = best_nb_smoothing(ctx, ["FULL8", "MANUAL3"])
     for name, fs in (("nb_full", "FULL8"), ("nb_reduced", "MANUAL3")):
-        specs[name] = ("nb", fs, {"smoothing": best_nb_smoothing(ctx, fs)})
+        specs[name] = ("nb", fs, {"smoothing": smoothing[fs]})
     root = new_work_dir(spark, "ensemble")
     Ensemble.fit(ctx.train, specs).save(root, spark)
     ensemble = Ensemble.load(spark, root)
